@@ -1,0 +1,76 @@
+"""Validation of landed flow CSV lines against their declared ranges.
+
+Each bad line gets exactly one reason, the first that applies:
+
+1. ``field_count``  - not exactly 27 fields
+2. ``empty_field``  - some field is empty
+3. ``not_a_number`` - a number field is not a plain unsigned integer
+4. ``out_of_range`` - a number field exceeds its unsigned width
+5. ``bad_ip``       - an IP field is not four dot-separated integers 0..255
+
+The timestamp text is not checked here (see ``flow_time_summary``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakepipe.functions.numbers import UNSIGNED_INTEGER, unsigned_exceeds
+from lakepipe.sources.flow_csv import (FLOW_COLUMNS, FLOW_NAMES, is_data_line,
+                                       split_flow_text, strip_line_end)
+
+TEXT_FIELDS = {"timestamp", "id_string", "ip_string1", "ip_string2",
+               "data_string1", "data_string2", "data_string3", "data_string4"}
+NUMBER_FIELDS = [n for n, _ in FLOW_COLUMNS if n not in TEXT_FIELDS]
+IP_FIELDS = ("ip_string1", "ip_string2")
+
+
+def upper_bound(name: str) -> int:
+    """Largest allowed value of an unsigned field, from its name."""
+    if name.startswith("one_or_zero"):
+        return 1
+    if "_uint8" in name:
+        return 255
+    if "_uint16" in name:
+        return 65535
+    if "_uint64" in name:
+        return 2 ** 64 - 1
+    raise ValueError(f"not an unsigned field: {name}")
+
+
+def field_count(line) -> Column:
+    """Number of comma-separated fields, a quoted section counting as text."""
+    unquoted = F.regexp_replace(strip_line_end(line), r'"[^"]*"', "Q")
+    return F.size(F.split(unquoted, ",", -1))
+
+
+def _valid_ip(c: Column) -> Column:
+    parts = F.split(c, r"\.", -1)
+    octet_ok = F.forall(parts, lambda p: p.rlike(UNSIGNED_INTEGER) & ~unsigned_exceeds(p, 255))
+    return (F.size(parts) == 4) & octet_ok
+
+
+def flow_line_problems(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line, reason)`` for every data line that fails."""
+    data = lines.where(is_data_line()).select(
+        "file_name", "line_no", "line",
+        field_count("line").alias("_n"),
+        split_flow_text("line").alias("_r"))
+    f = {n: F.col("_r")[n] for n in FLOW_NAMES}
+    any_empty = F.lit(False)
+    for n in FLOW_NAMES:
+        any_empty = any_empty | f[n].isNull()
+    not_number = F.lit(False)
+    out_of_range = F.lit(False)
+    for n in NUMBER_FIELDS:
+        not_number = not_number | ~f[n].rlike(UNSIGNED_INTEGER)
+        out_of_range = out_of_range | unsigned_exceeds(f[n], upper_bound(n))
+    bad_ip = ~(_valid_ip(f["ip_string1"]) & _valid_ip(f["ip_string2"]))
+    reason = (F.when(F.col("_n") != 27, "field_count")
+              .when(any_empty, "empty_field")
+              .when(not_number, "not_a_number")
+              .when(out_of_range, "out_of_range")
+              .when(bad_ip, "bad_ip"))
+    return (data.select("file_name", "line_no", "line", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
