@@ -59,7 +59,7 @@ def approx_profile(df: DataFrame, rsd: float = 0.01,
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(i).alias("k"), F.col(f"`{names[i]}`").cast("string").alias("v"))
             for i in small])).alias("_s")).select("_s.k", "_s.v").where(F.col("v").isNotNull())
-        for row in (stacked.groupBy("k", "v").agg().groupBy("k").count().collect()):
+        for row in stacked.distinct().groupBy("k").count().collect():
             exact[row["k"]] = row["count"]
         for i in small:
             estimate[i] = exact.get(i, 0)
