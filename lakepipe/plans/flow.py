@@ -126,21 +126,90 @@ def table_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_profile(records)
 
 
-# DuckDB check of flow_time_summary over the lines table.  The split keeps
-# the first field of each data line; a quoted first field is out of scope
-# for the check.
-FLOW_TIME_SUMMARY_SQL = """
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the flow jobs, over the ``flow_csv`` lines table.
+# A line is split with a regular expression that honours double-quoted
+# fields; '' and '""' are empty (NULL) fields.
+
+def _flow_sql_fields() -> str:
+    return r"""
 WITH data AS (
-  SELECT nullif(split_part(regexp_replace(line, '\\r$', ''), ',', 1), '') AS ts
+  SELECT file_name, line_no,
+         regexp_extract_all(regexp_replace(line, '\r$', ''),
+                            '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
   FROM flow_csv
-  WHERE line_no <> 1 AND trim(regexp_replace(line, '\\r$', '')) <> ''
-), t AS (
-  SELECT CASE WHEN regexp_full_match(ts, '[0-9]{14}')
-              THEN try_strptime(ts, '%Y%m%d%H%M%S') END AS t
+  WHERE line_no <> 1 AND trim(regexp_replace(line, '\r$', '')) <> ''
+), fields AS (
+  SELECT file_name, line_no, raw,
+         [CASE WHEN x = '' OR x = '""' THEN NULL
+               WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END
+          FOR x IN raw] AS v
   FROM data
+)"""
+
+
+def _flow_sql_typed(lossless: bool) -> str:
+    from lakepipe.sources.flow_csv import flow_types
+    duck = {"int": "INTEGER", "bigint": "BIGINT", "decimal(20,0)": "DECIMAL(20,0)"}
+    cols = []
+    for i, (name, t) in enumerate(flow_types(lossless), start=1):
+        if t == "string":
+            cols.append(f'v[{i}] AS "{name}"')
+        else:
+            cols.append(f"CASE WHEN regexp_full_match(v[{i}], '[+-]?[0-9]+') "
+                        f'THEN TRY_CAST(v[{i}] AS {duck[t]}) END AS "{name}"')
+    return ",\n       ".join(cols)
+
+
+FLOW_RECORDS_SQL = _flow_sql_fields() + "\nSELECT " + _flow_sql_typed(False) + "\nFROM fields"
+FLOW_RECORDS_LOSSLESS_SQL = (_flow_sql_fields() + "\nSELECT " + _flow_sql_typed(True)
+                             + "\nFROM fields")
+FLOW_FILES_SQL = (_flow_sql_fields() + "\nSELECT regexp_replace(regexp_extract(file_name, "
+                  "'([^/]*)$', 1), '\\.[^.]*$', '') AS source_file,\n       "
+                  + _flow_sql_typed(False) + "\nFROM fields")
+FLOW_HEAD_SQL = (_flow_sql_fields() + "\nSELECT file_name, line_no, v[1] AS \"timestamp\", "
+                 "v[2] AS id_uint16, v[3] AS id_string FROM fields "
+                 "ORDER BY file_name, line_no LIMIT 20")
+
+
+def _flow_problem_sql() -> str:
+    from lakepipe.operators.flow_checks import NUMBER_FIELDS, upper_bound
+    names = FLOW_NAMES
+    idx = {n: i + 1 for i, n in enumerate(names)}
+    empty = " OR ".join(f"v[{i}] IS NULL" for i in range(1, 28))
+    nan = " OR ".join(f"NOT regexp_full_match(v[{idx[n]}], '[0-9]+')" for n in NUMBER_FIELDS)
+    oor = " OR ".join(
+        f"(length(ltrim(v[{idx[n]}], '0')) > {len(str(upper_bound(n)))} OR "
+        f"TRY_CAST(v[{idx[n]}] AS HUGEINT) > {upper_bound(n)})" for n in NUMBER_FIELDS)
+
+    def bad_ip(i: int) -> str:
+        return (f"(NOT regexp_full_match(v[{i}], '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+') OR "
+                f"list_max([TRY_CAST(o AS HUGEINT) FOR o IN string_split(v[{i}], '.')]) > 255)")
+    ip = f"{bad_ip(idx['ip_string1'])} OR {bad_ip(idx['ip_string2'])}"
+    return (_flow_sql_fields() + f"""
+, checked AS (
+  SELECT file_name, line_no,
+    CASE WHEN len(string_split(regexp_replace(regexp_replace(raw_line, '\\r$', ''),
+                                              '"[^"]*"', 'Q', 'g'), ',')) <> 27 THEN 'field_count'
+         WHEN {empty} THEN 'empty_field'
+         WHEN {nan} THEN 'not_a_number'
+         WHEN {oor} THEN 'out_of_range'
+         WHEN {ip} THEN 'bad_ip' END AS reason
+  FROM (SELECT f.*, c.line AS raw_line FROM fields f
+        JOIN flow_csv c USING (file_name, line_no))
+)
+SELECT file_name, line_no, reason FROM checked WHERE reason IS NOT NULL""")
+
+
+FLOW_PROBLEMS_SQL = _flow_problem_sql()
+
+FLOW_TIME_SUMMARY_SQL = (_flow_sql_fields() + r"""
+, t AS (
+  SELECT CASE WHEN regexp_full_match(v[1], '[0-9]{14}')
+              THEN try_strptime(v[1], '%Y%m%d%H%M%S') END AS t
+  FROM fields
 )
 SELECT count(*) AS records, count(t) AS valid_times,
        count(*) - count(t) AS invalid_times,
        min(t) AS first_time, max(t) AS last_time
-FROM t
-"""
+FROM t""")

@@ -115,3 +115,97 @@ def running_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception():
         raise query.exception()
     return spark.read.parquet(f"{base}/totals")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the ingest jobs over ``topic_messages``.  It
+# states the decode rule independently of Spark's JSON reader: a value that
+# is UTF-8 JSON holding an object gives its fields; id and amount only as
+# JSON integers within the range of the target width; name and address as
+# JSON text, or a JSON number's text.
+
+def decoded_messages_sql(bits: int = 32) -> str:
+    lo, hi = (-2 ** 31, 2 ** 31 - 1) if bits == 32 else (-2 ** 63, 2 ** 63 - 1)
+    int_type = "INTEGER" if bits == 32 else "BIGINT"
+
+    def whole(field: str) -> str:
+        return (f"CASE WHEN json_type(j->'{field}') IN ('BIGINT', 'UBIGINT', 'HUGEINT') "
+                f"AND TRY_CAST(j->>'{field}' AS HUGEINT) BETWEEN {lo} AND {hi} "
+                f"THEN TRY_CAST(j->>'{field}' AS {int_type}) END")
+
+    def text(field: str) -> str:
+        return (f"CASE WHEN json_type(j->'{field}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', "
+                f"'HUGEINT', 'DOUBLE') THEN j->>'{field}' END")
+
+    return f"""
+WITH src AS (
+  SELECT topic, "partition", "offset", "timestamp" AS ts, value, try(decode(value)) AS txt
+  FROM topic_messages
+), m AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt)
+                      AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j
+  FROM src
+), decoded AS (
+  SELECT topic, "partition", "offset", ts, value, txt, j,
+         {whole('id')} AS id, {text('name')} AS name,
+         {text('address')} AS address, {whole('amount')} AS amount
+  FROM m
+)"""
+
+
+INGEST_ROWS_SQL = decoded_messages_sql() + """
+SELECT CAST(id AS BIGINT) AS id, name, address, CAST(amount AS BIGINT) AS amount
+FROM decoded
+WHERE coalesce(length(name) <= 100, true) AND coalesce(length(address) <= 500, true)"""
+
+HIGH_VALUE_RECORDS_SQL = f"SELECT * FROM ({INGEST_ROWS_SQL}) WHERE amount > 400000"
+
+DECODE_PREVIEW_SQL = decoded_messages_sql() + """
+SELECT id, name, address, amount FROM decoded"""
+
+RUNNING_KPI_SQL = f"""SELECT count(*) AS records, CAST(sum(amount) AS BIGINT) AS total_amount,
+       max(amount) AS max_amount FROM ({INGEST_ROWS_SQL})"""
+
+DEDUP_MESSAGES_SQL = decoded_messages_sql() + """
+SELECT DISTINCT topic, "partition", "offset", CAST(id AS BIGINT) AS id, name, address,
+       CAST(amount AS BIGINT) AS amount
+FROM decoded"""
+
+LANDED_MESSAGES_SQL = decoded_messages_sql(64) + """
+SELECT DISTINCT topic, "partition", "offset", id, name, address, amount FROM decoded"""
+
+INCREMENTAL_MESSAGES_SQL = decoded_messages_sql(64) + """
+, marks AS (
+  SELECT topic, "partition", max("offset") AS mark FROM topic_messages
+  WHERE "timestamp" < TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY ALL
+)
+SELECT DISTINCT d.topic, d."partition", d."offset", d.id, d.name, d.address, d.amount
+FROM decoded d LEFT JOIN marks k USING (topic, "partition")
+WHERE k.mark IS NULL OR d."offset" > k.mark"""
+
+LATEST_RECORD_SQL = decoded_messages_sql() + """
+, last AS (SELECT topic, "partition", max("offset") AS "offset" FROM topic_messages GROUP BY ALL)
+SELECT DISTINCT d.topic, d."partition", d."offset", CAST(d.id AS BIGINT) AS id, d.name,
+       d.address, CAST(d.amount AS BIGINT) AS amount
+FROM decoded d JOIN last USING (topic, "partition", "offset")"""
+
+OFFSET_REPORT_SQL = """
+SELECT topic, "partition", max("offset") AS last_offset,
+       count(DISTINCT "offset") FILTER (WHERE "offset" > -1) AS new_messages,
+       count(*) - count(DISTINCT "offset") AS replays
+FROM topic_messages GROUP BY topic, "partition\""""
+
+REJECTED_MESSAGES_SQL = decoded_messages_sql() + """
+, r AS (
+  SELECT DISTINCT topic, "partition", "offset",
+    CASE WHEN j IS NULL THEN 'not_json'
+         WHEN (coalesce(json_type(j->'id'), 'NULL') <> 'NULL' AND id IS NULL)
+           OR (coalesce(json_type(j->'name'), 'NULL') <> 'NULL' AND name IS NULL)
+           OR (coalesce(json_type(j->'address'), 'NULL') <> 'NULL' AND address IS NULL)
+           OR (coalesce(json_type(j->'amount'), 'NULL') <> 'NULL' AND amount IS NULL)
+           THEN 'bad_field'
+         WHEN length(name) > 100 OR length(address) > 500 THEN 'too_long' END AS reason,
+    txt AS raw
+  FROM decoded
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""

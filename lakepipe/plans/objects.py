@@ -70,3 +70,20 @@ def lz4_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index-close CSV objects of the markets bucket with inferred types."""
     return csv_objects_inferred(objects(spark, data_dir), "markets", ".csv")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the object-store jobs.
+FILE_INVENTORY_SQL = "SELECT bucket, key, size, last_modified FROM store_objects"
+TEXT_OBJECTS_SQL = """
+SELECT bucket, key, decode(body) AS text FROM store_objects
+WHERE bucket = 'docs' AND starts_with(key, 'notes/')
+  AND (ends_with(key, '.txt') OR ends_with(key, '.md') OR ends_with(key, '.log'))"""
+TREE_INGEST_SQL = """
+SELECT 'archive/' || key AS key, octet_length(body) AS size, body AS content
+FROM store_objects WHERE bucket = 'docs'"""
+OBJECT_KEY_SQL = """
+SELECT bucket, key, 'backup/2026/' || key AS target_key,
+       CASE WHEN ends_with(key, '.lz4') THEN regexp_replace(key, '\\.lz4$', '.csv') END
+         AS unpacked_key
+FROM store_objects"""

@@ -79,3 +79,40 @@ def count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     external = external_table(spark, data_dir)
     versioned = count_reconcile_versioned(spark, folder)
     return reconcile_counts({"folder": folder, "external": external, "versioned": versioned})
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the telemetry jobs.
+TELEMETRY_ROWS_SQL = ("SELECT datetime, machineid, volt, rotate, pressure, vibration "
+                      "FROM telemetry")
+
+
+def _duck_number(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+TYPED_READINGS_SQL = f"""
+SELECT CASE WHEN regexp_full_match(regexp_replace(machineid, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+            THEN TRY_CAST(regexp_replace(machineid, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS machine_id,
+       coalesce(
+         CASE WHEN regexp_full_match(datetime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END,
+         CASE WHEN regexp_full_match(datetime, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+              THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%SZ') END,
+         CASE WHEN regexp_full_match(datetime, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} (AM|PM)')
+              THEN try_strptime(datetime, '%m/%d/%Y %I:%M:%S %p') END) AS reading_time,
+       {_duck_number('volt')} AS volt, {_duck_number('rotate')} AS rotate,
+       {_duck_number('pressure')} AS pressure, {_duck_number('vibration')} AS vibration
+FROM telemetry"""
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, 'string' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS rows FROM telemetry"
+    for i, c in enumerate(TELEMETRY_TEXT_COLUMNS, start=1))
+
+COUNT_RECONCILE_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS source, count(*) AS row_count, true AS agree FROM telemetry"
+    for s in ("folder", "external", "versioned"))
