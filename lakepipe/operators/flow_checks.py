@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakepipe.operators.rows import keep_flagged
 from lakepipe.functions.numbers import UNSIGNED_INTEGER, unsigned_exceeds
 from lakepipe.sources.flow_csv import (FLOW_COLUMNS, FLOW_NAMES, is_data_line,
                                        split_flow_text, strip_line_end)
@@ -72,5 +73,6 @@ def flow_line_problems(lines: DataFrame) -> DataFrame:
               .when(not_number, "not_a_number")
               .when(out_of_range, "out_of_range")
               .when(bad_ip, "bad_ip"))
-    return (data.select("file_name", "line_no", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    flagged = data.select("file_name", "line_no", "line", reason.alias("reason"),
+                          reason.isNotNull().alias("_bad"))
+    return keep_flagged(flagged, "_bad")

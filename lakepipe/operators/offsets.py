@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.functions.json import raw_message_fields
+from lakepipe.operators.rows import keep_flagged
 from lakepipe.sources.topics import (ADDRESS_MAX_CHARS, MESSAGE_KEY,
                                      NAME_MAX_CHARS, decode_ingest)
 
@@ -107,6 +108,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
                 | (F.length("address") > ADDRESS_MAX_CHARS))
     reason = (F.when(not_json, "not_json").when(bad_field, "bad_field")
               .when(too_long, "too_long"))
-    return (typed.select(*MESSAGE_KEY, reason.alias("reason"),
-                         F.col("value").cast("string").alias("raw"))
-            .where(F.col("reason").isNotNull()))
+    flagged = typed.select(*MESSAGE_KEY, reason.alias("reason"),
+                           F.col("value").cast("string").alias("raw"),
+                           reason.isNotNull().alias("_bad"))
+    return keep_flagged(flagged, "_bad")

@@ -37,30 +37,32 @@ def approx_profile(df: DataFrame, rsd: float = 0.01,
                    exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
     """``(position, column_name, non_null, distinct_estimate)`` per column.
 
-    One pass computes exact non-NULL counts and HyperLogLog++ distinct
-    estimates.  Columns whose estimate is small are then counted exactly in a
-    second pass that stacks only those columns and groups by (column, value);
-    low cardinality makes the map-side partial aggregate tiny, so the shuffle
-    carries at most a few thousand rows per task.
+    Every row is stacked into one ``(column, hash)`` pair per column (a
+    64-bit xxhash of the value; NULL stays NULL), so the aggregation groups
+    by column with one small HyperLogLog++ sketch per group instead of one
+    very wide buffer for all columns.  Map-side partial aggregation leaves
+    one row per column per task before the shuffle.
+
+    Columns whose estimate is small are then counted exactly in a second
+    pass over the pairs of those columns only, grouped by (column, hash):
+    low cardinality keeps the partial aggregate tiny.  A 64-bit hash makes
+    a collision among fewer than a few thousand values vanishingly unlikely.
     """
     spark = df.sparkSession
     names = df.columns
-    aggs = []
-    for i, n in enumerate(names):
-        c = F.col(f"`{n}`")
-        aggs.append(F.count(c).alias(f"nn{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"hll{i}"))
-    first = df.agg(*aggs).collect()[0]
-    non_null = [first[f"nn{i}"] for i in range(len(names))]
-    estimate = [first[f"hll{i}"] for i in range(len(names))]
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"),
+                 F.when(F.col(f"`{n}`").isNotNull(), F.xxhash64(F.col(f"`{n}`"))).alias("h"))
+        for i, n in enumerate(names)])).alias("_s")).select("_s.k", "_s.h")
+    first = {r["k"]: r for r in stacked.groupBy("k").agg(
+        F.count("h").alias("nn"), F.approx_count_distinct("h", rsd).alias("est")).collect()}
+    non_null = [first[i]["nn"] if i in first else 0 for i in range(len(names))]
+    estimate = [first[i]["est"] if i in first else 0 for i in range(len(names))]
     small = [i for i in range(len(names)) if estimate[i] < exact_below]
-    exact = {}
     if small:
-        stacked = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("k"), F.col(f"`{names[i]}`").cast("string").alias("v"))
-            for i in small])).alias("_s")).select("_s.k", "_s.v").where(F.col("v").isNotNull())
-        for row in stacked.distinct().groupBy("k").count().collect():
-            exact[row["k"]] = row["count"]
+        exact = {r["k"]: r["count"] for r in
+                 stacked.where(F.col("k").isin(small) & F.col("h").isNotNull())
+                 .distinct().groupBy("k").count().collect()}
         for i in small:
             estimate[i] = exact.get(i, 0)
     rows = [(i + 1, names[i], int(non_null[i]), int(estimate[i])) for i in range(len(names))]
