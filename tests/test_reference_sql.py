@@ -1,0 +1,64 @@
+"""Each job against its reference SQL, on the regular and the odd tables."""
+
+import pytest
+
+from lakepipe.plans import assist, flow, ingest, objects, tables, telemetry
+from tests.conftest import duck
+from tests.helpers import assert_same_rows
+
+CASES = [
+    (flow.flow_csv_to_parquet, flow.FLOW_RECORDS_SQL),
+    (flow.flow_csv_to_parquet_lossless, flow.FLOW_RECORDS_LOSSLESS_SQL),
+    (flow.convert_many, flow.FLOW_FILES_SQL),
+    (flow.flow_csv_validate, flow.FLOW_PROBLEMS_SQL),
+    (flow.flow_timestamp_parse, flow.FLOW_TIME_SUMMARY_SQL),
+    (flow.limit_head, flow.FLOW_HEAD_SQL),
+    (ingest.stream_ingest, ingest.INGEST_ROWS_SQL),
+    (ingest.high_value_records, ingest.HIGH_VALUE_RECORDS_SQL),
+    (ingest.stream_decode_preview, ingest.DECODE_PREVIEW_SQL),
+    (ingest.running_kpi, ingest.RUNNING_KPI_SQL),
+    (ingest.stream_ingest_dedup, ingest.DEDUP_MESSAGES_SQL),
+    (ingest.topic_batch_landing, ingest.LANDED_MESSAGES_SQL),
+    (ingest.latest_record, ingest.LATEST_RECORD_SQL),
+    (ingest.offset_high_water, ingest.OFFSET_REPORT_SQL),
+    (ingest.ingest_reject_quarantine, ingest.REJECTED_MESSAGES_SQL),
+    (tables.create_table_if_missing, ingest.INGEST_ROWS_SQL),
+    (tables.add_column, tables.ADD_COLUMN_SQL),
+    (tables.rename_column, tables.RENAME_COLUMN_SQL),
+    (tables.flag_high_value, tables.FLAG_HIGH_VALUE_SQL),
+    (tables.high_value_select, tables.HIGH_VALUE_SELECT_SQL),
+    (tables.csv_append_export, tables.CSV_EXPORT_SQL),
+    (tables.replace_table_as_select, tables.REPLACE_AS_SELECT_SQL),
+    (telemetry.external_table, telemetry.TELEMETRY_ROWS_SQL),
+    (telemetry.convert_format, telemetry.TELEMETRY_ROWS_SQL),
+    (telemetry.telemetry_typed, telemetry.TYPED_READINGS_SQL),
+    (telemetry.table_profile, telemetry.TABLE_PROFILE_SQL),
+    (telemetry.count_reconcile, telemetry.COUNT_RECONCILE_SQL),
+    (objects.file_inventory, objects.FILE_INVENTORY_SQL),
+    (objects.text_object_scan, objects.TEXT_OBJECTS_SQL),
+    (objects.file_tree_ingest, objects.TREE_INGEST_SQL),
+    (objects.object_key, objects.OBJECT_KEY_SQL),
+    (assist.json_path_extract, assist.REPLY_FIELDS_SQL),
+    (assist.reply_outcome, assist.REPLY_OUTCOME_SQL),
+    (assist.chunk_assemble, assist.CHUNKS_SQL),
+    (assist.filter_blank_text, assist.BLANK_FILTER_SQL),
+    (assist.prompt_render, assist.PROMPTS_SQL),
+    (assist.context_prompt, assist.CHAT_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, job, sql):
+    assert_same_rows(job(spark, data_dir).collect(), duck(data_dir).execute(sql).fetchall())
+
+
+ODD_CASES = [c for c in CASES if c[0] in (
+    flow.flow_csv_to_parquet, flow.flow_csv_validate, ingest.stream_ingest,
+    ingest.ingest_reject_quarantine, ingest.offset_high_water, tables.flag_high_value,
+    telemetry.telemetry_typed, assist.chunk_assemble, assist.context_prompt,
+    assist.json_path_extract, assist.prompt_render)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
