@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.operators.rows import keep_flagged
-from lakepipe.functions.numbers import UNSIGNED_INTEGER, unsigned_exceeds
 from lakepipe.sources.flow_csv import (FLOW_COLUMNS, FLOW_NAMES, is_data_line,
                                        split_flow_text, strip_line_end)
 
@@ -46,10 +45,15 @@ def field_count(line) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def _valid_ip(c: Column) -> Column:
-    parts = F.split(c, r"\.", -1)
-    octet_ok = F.forall(parts, lambda p: p.rlike(UNSIGNED_INTEGER) & ~unsigned_exceeds(p, 255))
-    return (F.size(parts) == 4) & octet_ok
+# One dotted quad of integers 0..255 (leading zeros allowed).
+_OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+
+
+def _too_large(c: Column, bound: int) -> Column:
+    """Digit text above ``bound``; longer than 38 digits counts as too large."""
+    return F.coalesce(c.try_cast("decimal(38,0)") > F.lit(str(bound)).cast("decimal(38,0)"),
+                      F.lit(True))
 
 
 def flow_line_problems(lines: DataFrame) -> DataFrame:
@@ -59,15 +63,15 @@ def flow_line_problems(lines: DataFrame) -> DataFrame:
         field_count("line").alias("_n"),
         split_flow_text("line").alias("_r"))
     f = {n: F.col("_r")[n] for n in FLOW_NAMES}
-    any_empty = F.lit(False)
-    for n in FLOW_NAMES:
-        any_empty = any_empty | f[n].isNull()
-    not_number = F.lit(False)
-    out_of_range = F.lit(False)
-    for n in NUMBER_FIELDS:
-        not_number = not_number | ~f[n].rlike(UNSIGNED_INTEGER)
-        out_of_range = out_of_range | unsigned_exceeds(f[n], upper_bound(n))
-    bad_ip = ~(_valid_ip(f["ip_string1"]) & _valid_ip(f["ip_string2"]))
+    # All checks of a kind are folded into one expression per line: one
+    # NULL test, one anchored regex over the number fields joined by commas
+    # (none can hold a comma once parsed as plain digits), one decimal
+    # comparison per field, one regex per address.
+    any_empty = F.greatest(*[f[n].isNull() for n in FLOW_NAMES])
+    numbers = F.concat_ws(",", *[f[n] for n in NUMBER_FIELDS])
+    not_number = ~numbers.rlike(r"^[0-9]+(,[0-9]+){%d}$" % (len(NUMBER_FIELDS) - 1))
+    out_of_range = F.greatest(*[_too_large(f[n], upper_bound(n)) for n in NUMBER_FIELDS])
+    bad_ip = ~(f["ip_string1"].rlike(_IPV4) & f["ip_string2"].rlike(_IPV4))
     reason = (F.when(F.col("_n") != 27, "field_count")
               .when(any_empty, "empty_field")
               .when(not_number, "not_a_number")

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from lakepipe.functions.text import base_name
 from lakepipe.operators.flow_checks import flow_line_problems
 from lakepipe.operators.profile import approx_profile
-from lakepipe.session import read_table, work_dir
+from lakepipe.session import read_table, spread_small_input, work_dir
 from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text,
                                        parse_flow_lines)
 
 
 def flow_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_csv")
+    """The landed lines, spread over the cores when the input has few splits."""
+    return spread_small_input(read_table(spark, data_dir, "flow_csv"))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
