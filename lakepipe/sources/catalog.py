@@ -16,15 +16,25 @@ def declare_external_table(spark: SparkSession, name: str, path: str, schema: st
     """Declare ``name`` over existing files with a fixed schema; read through it.
 
     The table is external: dropping it leaves the files.  A previous
-    declaration under the same name is replaced.
+    declaration under the same name is replaced.  The name is qualified
+    with the current database, so a temporary view of the same name does
+    not shadow it.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING {source} OPTIONS (path '{path}')")
-    return spark.table(name)
+    qualified = _qualified(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({schema}) USING {source} OPTIONS (path '{path}')")
+    return spark.table(qualified)
+
+
+def _qualified(spark: SparkSession, name: str) -> str:
+    if "." in name:
+        return name
+    return f"`{spark.catalog.currentDatabase()}`.`{name}`"
 
 
 def drop_declaration(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Forget the table; its files stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {_qualified(spark, name)}")
 
 
 def holds_parquet(spark: SparkSession, folder: str) -> bool:
