@@ -76,10 +76,20 @@ def offset_report(messages: DataFrame, marks: DataFrame | None = None) -> DataFr
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
-    """The message at the largest offset of each topic partition, decoded."""
-    last = (messages.groupBy("topic", "partition")
-            .agg(F.max_by(F.struct("offset", "value"), "offset").alias("_m"))
-            .select("topic", "partition", "_m.offset", "_m.value"))
+    """The message at the largest offset of each topic partition, decoded.
+
+    The largest offset per partition comes from a hash aggregate (one row
+    per partition); the messages at those offsets are then picked with a
+    size-checked broadcast join, so no sort or wide shuffle of the topic is
+    needed.  Replayed copies are identical, so one is kept.
+    """
+    marks = high_water_marks(messages)
+    n = marks.count()
+    side = F.broadcast(marks) if n <= BROADCAST_MARKS_LIMIT else marks
+    last = (messages.join(side, (messages["topic"] == side["topic"])
+                          & (messages["partition"] == side["partition"])
+                          & (messages["offset"] == side["mark"]), "left_semi")
+            .dropDuplicates(MESSAGE_KEY))
     decoded = decode_ingest(last, keep=["topic", "partition", "offset"])
     return decoded.select("topic", "partition", "offset",
                           F.col("id").cast("bigint").alias("id"), "name", "address",
