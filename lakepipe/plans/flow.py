@@ -214,3 +214,36 @@ SELECT count(*) AS records, count(t) AS valid_times,
        count(*) - count(t) AS invalid_times,
        min(t) AS first_time, max(t) AS last_time
 FROM t""")
+
+
+def source_summary(records: DataFrame) -> DataFrame:
+    """Per source address: flows, distinct destinations, bytes, real-time span.
+
+    Every aggregate is algebraic or a mergeable sketch, so each task sends
+    one partial row per source to the shuffle: a source that appears in a
+    large share of all flows costs no more in the shuffle than any other.
+    """
+    t = real_flow_time("timestamp")
+    return (records.where(F.col("ip_string1").isNotNull())
+            .groupBy(F.col("ip_string1").alias("source_ip"))
+            .agg(F.count(F.lit(1)).alias("flows"),
+                 F.approx_count_distinct("ip_string2", 0.02).alias("destinations_estimate"),
+                 F.sum("data_length_bytes_uint16").alias("bytes"),
+                 F.min(t).alias("first_time"), F.max(t).alias("last_time")))
+
+
+def flow_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per source address from the landed flow lines."""
+    return source_summary(parse_flow_lines(flow_lines(spark, data_dir)))
+
+
+# Reference for the exact columns of flow_source_summary (the distinct
+# destination count is an estimate and is checked with a tolerance).
+FLOW_SOURCE_SUMMARY_SQL = ("WITH r AS (" + FLOW_RECORDS_SQL + """)
+SELECT ip_string1 AS source_ip, count(*) AS flows, count(DISTINCT ip_string2) AS destinations,
+       sum(data_length_bytes_uint16) AS bytes,
+       min(CASE WHEN regexp_full_match("timestamp", '[0-9]{14}')
+                THEN try_strptime("timestamp", '%Y%m%d%H%M%S') END) AS first_time,
+       max(CASE WHEN regexp_full_match("timestamp", '[0-9]{14}')
+                THEN try_strptime("timestamp", '%Y%m%d%H%M%S') END) AS last_time
+FROM r WHERE ip_string1 IS NOT NULL GROUP BY ip_string1""")

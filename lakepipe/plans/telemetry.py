@@ -116,3 +116,30 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
 COUNT_RECONCILE_SQL = " UNION ALL ".join(
     f"SELECT '{s}' AS source, count(*) AS row_count, true AS agree FROM telemetry"
     for s in ("folder", "external", "versioned"))
+
+
+def hourly_readings(readings: DataFrame) -> DataFrame:
+    """Per machine and hour: readings and the mean of each valid measure.
+
+    Repeated rows count once (a key-only hash aggregate drops them);
+    readings without a machine or a valid time are left out.
+    """
+    distinct = readings.distinct()
+    valid = distinct.where(F.col("machine_id").isNotNull() & F.col("reading_time").isNotNull())
+    return (valid.groupBy("machine_id", F.date_trunc("hour", "reading_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 *[F.avg(c).alias(f"avg_{c}") for c in READING_COLUMNS]))
+
+
+def telemetry_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-machine rollup of the typed telemetry."""
+    return hourly_readings(typed_readings(read_table(spark, data_dir, "telemetry")))
+
+
+TELEMETRY_HOURLY_SQL = f"""
+WITH typed AS ({TYPED_READINGS_SQL}),
+d AS (SELECT DISTINCT * FROM typed WHERE machine_id IS NOT NULL AND reading_time IS NOT NULL)
+SELECT machine_id, date_trunc('hour', reading_time) AS hour, count(*) AS readings,
+       avg(volt) AS avg_volt, avg(rotate) AS avg_rotate, avg(pressure) AS avg_pressure,
+       avg(vibration) AS avg_vibration
+FROM d GROUP BY ALL"""

@@ -62,3 +62,19 @@ ODD_CASES = [c for c in CASES if c[0] in (
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
+
+
+def test_telemetry_hourly(spark, data_dir):
+    assert_same_rows(telemetry.telemetry_hourly(spark, data_dir).collect(),
+                     duck(data_dir).execute(telemetry.TELEMETRY_HOURLY_SQL).fetchall())
+
+
+def test_flow_source_summary(spark, data_dir):
+    got = {r["source_ip"]: r for r in flow.flow_source_summary(spark, data_dir).collect()}
+    exp = {r[0]: r for r in duck(data_dir).execute(flow.FLOW_SOURCE_SUMMARY_SQL).fetchall()}
+    assert got.keys() == exp.keys()
+    for ip, e in exp.items():
+        g = got[ip]
+        assert (g["flows"], g["bytes"]) == (e[1], e[3])
+        assert abs(g["destinations_estimate"] - e[2]) <= max(2, 0.08 * e[2])
+        assert (g["first_time"], g["last_time"]) == (e[4], e[5])
