@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Columns whose estimated distinct count is below this are counted exactly.
-# The estimate's relative error is about 1%, so a true count under 1,000
+# The estimate's relative error is about 2%, so a true count under 1,000
 # can never be estimated above this bound.
 EXACT_DISTINCT_BELOW = 2000
 
@@ -33,7 +33,7 @@ def table_profile(df: DataFrame) -> DataFrame:
             .select("_e.*"))
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01,
+def approx_profile(df: DataFrame, rsd: float = 0.02,
                    exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
     """``(position, column_name, non_null, distinct_estimate)`` per column.
 
@@ -43,6 +43,9 @@ def approx_profile(df: DataFrame, rsd: float = 0.01,
     very wide buffer for all columns.  Map-side partial aggregation leaves
     one row per column per task before the shuffle.
 
+    ``rsd`` 0.02 gives 4,096 registers per sketch, a standard error of about
+    1.6%, so an estimate is within 5% of the truth about 99.8% of the time.
+
     Columns whose estimate is small are then counted exactly in a second
     pass over the pairs of those columns only, grouped by (column, hash):
     low cardinality keeps the partial aggregate tiny.  A 64-bit hash makes

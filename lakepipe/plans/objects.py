@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.session import read_table, work_dir
+from lakepipe.session import read_table, spread_small_input, work_dir
 from lakepipe.sources.flow_csv import FLOW_NAMES, parse_flow_lines
 from lakepipe.sources.objects import (csv_objects_inferred, inventory,
                                       lz4_object_lines, object_keys,
@@ -20,6 +20,11 @@ def objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_objects")
 
 
+def spread_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects spread over the cores for per-object CPU work (decoding bodies)."""
+    return spread_small_input(objects(spark, data_dir))
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, size and modification time of every object; bodies are not read."""
     return inventory(objects(spark, data_dir))
@@ -53,7 +58,7 @@ def lz4_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     read rule with lossless 64-bit fields.
     """
     base = work_dir(spark, "lz4")
-    lines = lz4_object_lines(objects(spark, data_dir))
+    lines = lz4_object_lines(spread_objects(spark, data_dir))
     # Stage the decompressed lines once so decompression is not repeated for
     # the report and the conversion.
     lines.write.parquet(f"{base}/lines")
@@ -69,7 +74,7 @@ def lz4_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index-close CSV objects of the markets bucket with inferred types."""
-    return csv_objects_inferred(objects(spark, data_dir), "markets", ".csv")
+    return csv_objects_inferred(spread_objects(spark, data_dir), "markets", ".csv")
 
 
 # ---------------------------------------------------------------------------
@@ -87,3 +92,19 @@ SELECT bucket, key, 'backup/2026/' || key AS target_key,
        CASE WHEN ends_with(key, '.lz4') THEN regexp_replace(key, '\\.lz4$', '.csv') END
          AS unpacked_key
 FROM store_objects"""
+
+# The index-close columns, in header order.
+CLOSE_COLUMNS = ["snp_close", "nyse_close", "djia_close", "nikkei_close", "hangseng_close",
+                 "ftse_close", "dax_close", "aord_close"]
+
+INFERRED_CLOSES_SQL = """
+WITH f AS (
+  SELECT string_split_regex(decode(body), '\\r?\\n') AS lines FROM store_objects
+  WHERE bucket = 'markets' AND ends_with(key, '.csv')
+), l AS (
+  SELECT string_split(lines[1], ',') AS names, unnest(lines[2:]) AS line FROM f
+)
+SELECT """ + ",\n       ".join(
+    f"TRY_CAST(nullif(string_split(line, ',')[list_position(names, '{c}')], '') AS DOUBLE) AS {c}"
+    for c in CLOSE_COLUMNS) + """
+FROM l WHERE trim(line) <> ''"""

@@ -155,25 +155,24 @@ def lz4_object_lines(objects: DataFrame) -> DataFrame:
 def csv_objects_inferred(objects: DataFrame, bucket: str, suffix: str = ".csv") -> DataFrame:
     """CSV objects with a header line, types inferred from all values.
 
-    Each object's first line names its columns; data lines bind to those
-    names.  A first pass finds, per column, the narrowest of int, bigint and
-    double that holds every non-empty value (else string), as Spark's CSV
-    inference does; the second pass casts.  Empty fields are NULL.
+    Each object's first line names its columns; its data lines bind to those
+    names (the header travels with its own lines, so no join is needed).  A
+    first pass finds, per column, the narrowest of int, bigint and double
+    that holds every non-empty value (else string), as Spark's CSV inference
+    does; the second pass casts.  Empty fields are NULL.
     """
-    files = objects.where((F.col("bucket") == bucket) & F.col("key").endswith(suffix))
-    lines = files.select("key", F.posexplode(F.split(
-        F.decode("body", "UTF-8"), r"\r?\n", -1)).alias("pos", "line"))
-    headers = lines.where(F.col("pos") == 0).select("key", F.split("line", ",", -1).alias("names"))
-    data = lines.where((F.col("pos") > 0) & (F.trim("line") != ""))
-    cells = (data.join(headers, "key")
-             .select("key", "pos", F.map_from_arrays(
-                 "names", F.slice(F.concat(F.split("line", ",", -1),
-                                           F.array_repeat(F.lit(None).cast("string"),
-                                                          F.size("names"))),
-                                  1, F.size("names"))).alias("cells")))
+    files = (objects.where((F.col("bucket") == bucket) & F.col("key").endswith(suffix))
+             .select(F.split(F.decode("body", "UTF-8"), r"\r?\n", -1).alias("_lines")))
+    with_header = files.select(F.split(F.col("_lines")[0], ",", -1).alias("names"),
+                               F.posexplode("_lines").alias("pos", "line"))
+    data = with_header.where((F.col("pos") > 0) & (F.trim("line") != ""))
+    cells = data.select(F.map_from_arrays(
+        "names", F.slice(F.concat(F.split("line", ",", -1),
+                                  F.array_repeat(F.lit(None).cast("string"), F.size("names"))),
+                         1, F.size("names"))).alias("cells"))
     names: list[str] = []
-    for row in headers.select("names").distinct().collect():
-        for n in row["names"]:
+    for row in files.select(F.split(F.col("_lines")[0], ",", -1).alias("n")).distinct().collect():
+        for n in row["n"]:
             if n not in names:
                 names.append(n)
     raw = cells.select(*[F.nullif(F.col("cells")[n], F.lit("")).alias(n) for n in names])
@@ -192,8 +191,8 @@ def csv_objects_inferred(objects: DataFrame, bucket: str, suffix: str = ".csv")
             t = "int"
         elif total and stats[f"{n}__long"] == total:
             t = "bigint"
-        elif total == 0 or stats[f"{n}__double"] == total:
-            t = "double" if total else "string"
+        elif total and stats[f"{n}__double"] == total:
+            t = "double"
         else:
             t = "string"
         typed.append(F.col(f"`{n}`").try_cast(t).alias(n) if t != "string" else F.col(f"`{n}`"))

@@ -38,6 +38,7 @@ CASES = [
     (objects.text_object_scan, objects.TEXT_OBJECTS_SQL),
     (objects.file_tree_ingest, objects.TREE_INGEST_SQL),
     (objects.object_key, objects.OBJECT_KEY_SQL),
+    (objects.csv_scan_inferred, objects.INFERRED_CLOSES_SQL),
     (assist.json_path_extract, assist.REPLY_FIELDS_SQL),
     (assist.reply_outcome, assist.REPLY_OUTCOME_SQL),
     (assist.chunk_assemble, assist.CHUNKS_SQL),
