@@ -128,3 +128,31 @@ def publish_frame(records: DataFrame, topic: str, partition_expr=None,
         (offset_expr if offset_expr is not None else F.monotonically_increasing_id()).cast("bigint").alias("offset"),
         (at if at is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"))
+
+
+def numbered_messages(records: DataFrame, topic: str, partitions: int, row: str = "_row",
+                      at=None) -> DataFrame:
+    """Records as topic messages spread over ``partitions`` by row number.
+
+    Row r goes to partition ``r % partitions`` at offset ``r // partitions``,
+    so offsets are dense and rising in every partition.
+    """
+    r = F.col(row)
+    return records.select(
+            F.lit(None).cast("binary").alias("key"),
+            encode_record(*[F.col(c) for c in records.columns if c != row]).alias("value"),
+            F.lit(topic).alias("topic"),
+            F.pmod(r, F.lit(partitions)).cast("int").alias("partition"),
+            F.floor(r / F.lit(partitions)).cast("bigint").alias("offset"),
+            (at if at is not None else F.current_timestamp()).alias("timestamp"),
+            F.lit(0).alias("timestampType"))
+
+
+def publish(messages: DataFrame, source: TopicSource) -> None:
+    """Append envelope rows to a topic: Kafka sink or a folder topic."""
+    if source.is_kafka():
+        (messages.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", source.bootstrap_servers)
+         .option("topic", source.topic).options(**source.options).save())
+    else:
+        messages.write.mode("append").parquet(source.path)
