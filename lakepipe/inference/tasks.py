@@ -198,48 +198,81 @@ def parse_triage(reply: Column) -> dict[str, Column]:
     return out
 
 
-def triage_logs(logs: DataFrame, make_client, policy: CallPolicy = CallPolicy(),
-                chunk: str = "1 hour") -> DataFrame:
+LINES_PER_CHUNK = 500
+DAY_SUMMARY_INSTRUCTION = ("Combine these time-ordered summaries of one service's warning and "
+                           "error logs into one summary, keeping error names, hosts and times.")
+
+
+def _summarise(df: DataFrame, make_client, instruction: str, text: str, key_cols: list[str],
+               policy: CallPolicy, out: str) -> DataFrame:
+    """Model summary of ``text`` per row, written once to ``out`` and read back."""
+    keyed = df.withColumn("request_id", F.xxhash64(*key_cols))
+    called = complete_chat(keyed, make_client, chat_messages(F.lit(instruction), F.col(text)),
+                           F.lit(True), policy=policy)
+    (keyed.select("request_id", *key_cols).join(called, "request_id")
+     .withColumn("_summary", F.coalesce("reply", F.concat(F.lit("(summary failed: "), "error",
+                                                          F.lit(")"))))
+     .drop("reply", "error", "request_id").write.mode("overwrite").parquet(out))
+    return df.sparkSession.read.parquet(out)
+
+
+def _ordered_text(order_cols: list[str], label) -> Column:
+    entries = F.array_sort(F.collect_list(F.struct(*order_cols, F.col("_summary"))))
+    return F.array_join(F.transform(entries, lambda r: F.concat(label(r), F.lit(": "),
+                                                               r["_summary"])), "\n")
+
+
+def triage_logs(logs: DataFrame, make_client, work: str, policy: CallPolicy = CallPolicy(),
+                lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``(source, log_lines, summary, class, root_cause, remedies)`` per source.
 
-    Repeated rows count once; only ERROR and WARN lines (any case) are used.
-    The lines of a source are summarised hour by hour (each chunk's lines in
-    time order), then the chunk summaries, in time order, go to one final
-    call per source.  No task ever holds more than one chunk of one source,
-    however skewed the sources are.  Sources without such lines get NULLs.
+    Repeated rows count once; only ERROR and WARN lines (any case) are used,
+    in time order.  Model input is bounded at every level of a three-level
+    summary tree:
+
+    1. lines of one source and hour, in blocks of ``lines_per_chunk``
+       (numbered within the source-hour, so a hot source is split into many
+       blocks and many tasks);
+    2. the block summaries of one source and day, in time order;
+    3. the day summaries of one source, in time order, for the final triage
+       reply with Summary, Class, Root cause and Remedies sections.
+
+    Each level's model output is written once under ``work``.  Sources
+    without such lines get NULL model fields and no call.
     """
+    from pyspark.sql import Window
+
     lines = (logs.where(F.upper(F.trim("level")).isin("ERROR", "WARN"))
              .select("source", "ts", "level", "message").distinct())
     counts = lines.groupBy("source").agg(F.count(F.lit(1)).alias("log_lines"))
-    chunks = (lines.groupBy("source", F.window("ts", chunk).start.alias("_chunk"))
+    hour = F.date_trunc("hour", "ts")
+    in_hour = Window.partitionBy("source", "_hour").orderBy("ts", "level", "message")
+    numbered = (lines.withColumn("_hour", hour)
+                .withColumn("_block", F.floor((F.row_number().over(in_hour) - 1) / lines_per_chunk)))
+    blocks = (numbered.groupBy("source", "_hour", "_block")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
                   F.struct("ts", "level", "message"))), lambda r: F.concat(
                   F.date_format(r["ts"], "yyyy-MM-dd HH:mm:ss"), F.lit(" "), r["level"],
                   F.lit(" "), r["message"])), "\n").alias("_text")))
-    chunks = chunks.withColumn("request_id", F.xxhash64("source", "_chunk"))
-    summarised = complete_chat(chunks, make_client,
-                               chat_messages(F.lit(CHUNK_SUMMARY_INSTRUCTION), F.col("_text")),
-                               F.lit(True), policy=policy)
-    per_chunk = chunks.select("request_id", "source", "_chunk").join(summarised, "request_id")
-    joined = (per_chunk.groupBy("source")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-                  F.struct("_chunk", F.coalesce("reply", F.concat(F.lit("(summary failed: "),
-                                                                 "error", F.lit(")")))
-                           .alias("_s")))), lambda r: F.concat(
-                  F.date_format(r["_chunk"], "yyyy-MM-dd HH:mm"), F.lit(": "), r["_s"])),
-                  "\n").alias("_context"))
-              .withColumn("request_id", F.xxhash64("source")))
-    final = complete_chat(joined, make_client,
-                          chat_messages(F.lit(TRIAGE_INSTRUCTION),
-                                        F.concat(F.lit("Context:\n"), F.col("_context"),
-                                                 F.lit("\n\nQuery: triage these logs"))),
-                          F.lit(True), policy=policy)
-    parsed = parse_triage(F.col("reply"))
-    model_fields = (joined.select("source", "request_id").join(final, "request_id")
-                    .select("source", parsed["Summary"].alias("summary"),
-                            parsed["Class"].alias("class"),
-                            parsed["Root cause"].alias("root_cause"),
-                            parsed["Remedies"].alias("remedies")))
+    block_sums = _summarise(blocks, make_client, CHUNK_SUMMARY_INSTRUCTION, "_text",
+                            ["source", "_hour", "_block"], policy, f"{work}/blocks")
+    days = (block_sums.withColumn("_day", F.date_trunc("day", "_hour"))
+            .groupBy("source", "_day")
+            .agg(_ordered_text(["_hour", "_block"], lambda r: F.date_format(
+                r["_hour"], "yyyy-MM-dd HH:00")).alias("_text")))
+    day_sums = _summarise(days, make_client, DAY_SUMMARY_INSTRUCTION, "_text",
+                          ["source", "_day"], policy, f"{work}/days")
+    per_source = (day_sums.groupBy("source")
+                  .agg(_ordered_text(["_day"], lambda r: F.date_format(r["_day"], "yyyy-MM-dd"))
+                       .alias("_context")))
+    final = _summarise(per_source.withColumn("_prompt", F.concat(
+        F.lit("Context:\n"), F.col("_context"), F.lit("\n\nQuery: triage these logs"))),
+        make_client, TRIAGE_INSTRUCTION, "_prompt", ["source"], policy, f"{work}/triage")
+    parsed = parse_triage(F.col("_summary"))
+    model_fields = final.select("source", parsed["Summary"].alias("summary"),
+                                parsed["Class"].alias("class"),
+                                parsed["Root cause"].alias("root_cause"),
+                                parsed["Remedies"].alias("remedies"))
     sources = logs.select("source").distinct()
     return (sources.join(counts, "source", "left").join(model_fields, "source", "left")
             .select("source", F.coalesce("log_lines", F.lit(0)).alias("log_lines"),

@@ -104,25 +104,27 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
     copies within itself, drops offsets at or below the saved marks, appends
     the rest to ``table_path`` under a folder named by the batch id (a
     replayed batch overwrites its own folder and nothing else), then saves
-    the batch's marks.  Marks of an unfinished batch are never saved before
-    its data, so a crash can only replay, never lose.
+    the merged marks under the same batch id.  The next batch reads only the
+    latest saved marks, so the state read per batch stays one row per
+    partition however long the stream runs.  Marks are saved after the
+    batch's data, so a crash can only replay a batch, never lose one.
     """
-    spark_ = spark
+    from lakepipe.operators.offsets import accept_new, merge_marks
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from lakepipe.operators.offsets import accept_new
-        marks_dirs = _committed_mark_dirs(spark_, marks_path, below=batch_id)
-        marks = (spark_.read.schema(MARK_SCHEMA).parquet(*marks_dirs)
-                 .groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
-                 if marks_dirs else None)
-        accepted = accept_new(batch, marks).persist()
+        previous_dir = _latest_marks_dir(spark, marks_path, below=batch_id)
+        previous = (spark.read.schema(MARK_SCHEMA).parquet(previous_dir)
+                    if previous_dir else None)
+        accepted = accept_new(batch, previous).persist()
         try:
             rows = decode_ingest(accepted, keep=MESSAGE_KEY)
             rows = rows.select(*MESSAGE_KEY, F.col("id").cast("bigint").alias("id"), "name",
                                "address", F.col("amount").cast("bigint").alias("amount"))
             rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            (high_water_marks(accepted).write.mode("overwrite")
-             .parquet(f"{marks_path}/batch={batch_id}"))
+            marks = high_water_marks(accepted)
+            if previous is not None:
+                marks = merge_marks(previous, marks)
+            marks.coalesce(1).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
         finally:
             accepted.unpersist()
 
@@ -131,14 +133,16 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
     return _trigger(writer, trigger).start()
 
 
-def _committed_mark_dirs(spark: SparkSession, marks_path: str, below: int) -> list[str]:
+def _latest_marks_dir(spark: SparkSession, marks_path: str, below: int) -> str | None:
+    """Folder of the newest completed marks written before batch ``below``."""
     from lakepipe import storage
-    out = []
+    done = []
     for name in storage.list_names(spark, marks_path, dirs_only=True):
-        if name.startswith("batch=") and int(name.split("=", 1)[1]) < below:
-            if storage.exists(spark, f"{marks_path}/{name}/_SUCCESS"):
-                out.append(f"{marks_path}/{name}")
-    return out
+        if name.startswith("batch="):
+            number = int(name.split("=", 1)[1])
+            if number < below and storage.exists(spark, f"{marks_path}/{name}/_SUCCESS"):
+                done.append(number)
+    return f"{marks_path}/batch={max(done)}" if done else None
 
 
 def start_preview(spark: SparkSession, source: TopicSource, query_name: str,

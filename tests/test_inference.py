@@ -112,3 +112,34 @@ def test_http_client_with_fake_transport():
                                  api_key="test-key", transport=transport)()
     assert client.complete([{"role": "user", "content": "ping"}], max_tokens=5) == "pong"
     assert seen["body"]["max_tokens"] == 5 and seen["auth"] == "Bearer test-key"
+
+
+class TriageClient:
+    def complete(self, messages, max_tokens=None, temperature=None, options=None):
+        system = messages[0]["content"]
+        text = messages[-1]["content"]
+        if system.startswith("You analyse service logs"):
+            return (f"Summary: {text.count(chr(10))} lines of context\nClass: configuration\n"
+                    "Root cause: bad flag\nRemedies: revert")
+        return f"{text.count(chr(10)) + 1} items"
+
+
+class TriageFactory:
+    def __call__(self):
+        return TriageClient()
+
+
+def test_log_triage_tree(spark, scratch):
+    from datetime import timedelta
+
+    from lakepipe.inference.tasks import triage_logs
+    t0 = datetime(2026, 3, 2, 10, tzinfo=timezone.utc)
+    rows = [("h1", t0 + timedelta(minutes=i), "error" if i % 2 else "WARN", f"m{i}") for i in range(7)]
+    rows += [("h1", t0, "ERROR", "m0-dup")] * 2 + [("h2", t0, "INFO", "fine"), ("h3", t0, None, "x")]
+    logs = spark.createDataFrame(rows, "source string, ts timestamp, level string, message string")
+    got = {r["source"]: r for r in triage_logs(logs, TriageFactory(), scratch,
+                                               lines_per_chunk=2).collect()}
+    assert got["h1"]["log_lines"] == 8 and got["h1"]["class"] == "Configuration"
+    assert got["h1"]["remedies"] == "revert"
+    assert got["h2"]["log_lines"] == 0 and got["h2"]["summary"] is None
+    assert got["h3"]["class"] is None

@@ -78,3 +78,16 @@ def test_stream_batch_is_idempotent(spark, scratch):
     assert t.append(rows(spark, [(1, "a", 5)]), stream_id="s", batch_id=0) is not None
     assert t.append(rows(spark, [(1, "a", 5)]), stream_id="s", batch_id=0) is None
     assert t.read().count() == 1
+
+
+def test_compaction_keeps_rows_and_history(spark, scratch):
+    t = VersionedTable(spark, scratch)
+    t.create_if_missing(COLS)
+    first = t.append(rows(spark, [(1, "a", 5)]))
+    t.append(rows(spark, [(2, "b", 6)]))
+    t.append(rows(spark, [(2, "b", 6)]))
+    before = sorted(map(tuple, t.read().collect()))
+    snap = t.compact(files=1)
+    assert snap is not None and len(t.state().live) == 1
+    assert sorted(map(tuple, t.read().collect())) == before
+    assert t.read(first).count() == 1
