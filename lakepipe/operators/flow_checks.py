@@ -58,6 +58,22 @@ def _too_large(c: Column, bound: int) -> Column:
 
 def flow_line_problems(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, line, reason)`` for every data line that fails."""
+    flagged = flow_line_reasons(lines)
+    return keep_flagged(flagged.withColumn("_bad", F.col("reason").isNotNull()), "_bad")
+
+
+def flow_lines_passing(lines: DataFrame) -> DataFrame:
+    """The data lines that pass every check, as ``(file_name, line_no, line)``.
+
+    The checks are recomputed rather than joined against the quarantine:
+    validation is per line, so this stays a narrow scan with no shuffle.
+    """
+    flagged = flow_line_reasons(lines)
+    return keep_flagged(flagged.withColumn("_ok", F.col("reason").isNull()), "_ok").drop("reason")
+
+
+def flow_line_reasons(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line, reason)`` for every data line; NULL reason passes."""
     data = lines.where(is_data_line()).select(
         "file_name", "line_no", "line",
         field_count("line").alias("_n"),
@@ -77,6 +93,4 @@ def flow_line_problems(lines: DataFrame) -> DataFrame:
               .when(not_number, "not_a_number")
               .when(out_of_range, "out_of_range")
               .when(bad_ip, "bad_ip"))
-    flagged = data.select("file_name", "line_no", "line", reason.alias("reason"),
-                          reason.isNotNull().alias("_bad"))
-    return keep_flagged(flagged, "_bad")
+    return data.select("file_name", "line_no", "line", reason.alias("reason"))

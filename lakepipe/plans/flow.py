@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.functions.text import base_name
-from lakepipe.operators.flow_checks import flow_line_problems
+from lakepipe.operators.flow_checks import flow_line_problems, flow_lines_passing
 from lakepipe.operators.profile import approx_profile
 from lakepipe.session import read_table, spread_small_input, work_dir
 from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text,
@@ -68,21 +68,17 @@ def convert_many(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine bad flow lines with a reason.
+    """Quarantine bad flow lines with a reason; convert the valid ones.
 
-    Bad lines, with their text, are written to a quarantine table; the
-    returned frame is that table's ``(file_name, line_no, reason)``.
+    Bad lines, with their text, are written to a quarantine table; lines
+    that pass go on to Parquet conversion.  The returned frame is the
+    quarantine's ``(file_name, line_no, reason)``.
     """
-    out = work_dir(spark, "flow-quarantine")
-    flow_line_problems(flow_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("file_name", "line_no", "reason")
-
-
-def valid_flow_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that pass validation, ready for conversion."""
+    base = work_dir(spark, "flow-validate")
     lines = flow_lines(spark, data_dir)
-    bad = flow_line_problems(lines).select("file_name", "line_no")
-    return lines.join(bad, ["file_name", "line_no"], "left_anti")
+    flow_line_problems(lines).write.mode("overwrite").parquet(f"{base}/quarantine")
+    write_parquet(parse_flow_lines(flow_lines_passing(lines), lossless=True), f"{base}/valid")
+    return spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "reason")
 
 
 # A 14-digit text that forms a real calendar time yyyyMMddHHmmss.

@@ -89,3 +89,11 @@ def test_distinct_estimates_exact_when_small(spark):
 
 def test_flow_names_are_27():
     assert len(FLOW_NAMES) == 27
+
+
+def test_passing_lines_complement_problems(spark):
+    from lakepipe.operators.flow_checks import flow_lines_passing
+    ok = GOOD.format(u1=1, u2=2)
+    df = lines_df(spark, [ok, "1,2,3", ok.replace(",21084,", ",-1,"), ""])
+    assert [r["line_no"] for r in flow_lines_passing(df).collect()] == [2]
+    assert sorted(r["line_no"] for r in flow_line_problems(df).collect()) == [3, 4]
