@@ -47,8 +47,10 @@ class TopicSource:
     bootstrap_servers: str | None = None
     topic: str | None = None
     options: dict = field(default_factory=dict)
-    max_files_per_trigger: int | None = None
-    max_offsets_per_trigger: int | None = None
+    # Micro-batch size caps: the first batch of a long topic read from the
+    # earliest offset would otherwise hold the whole history.
+    max_files_per_trigger: int | None = 1000
+    max_offsets_per_trigger: int | None = 10_000_000
 
     def is_kafka(self) -> bool:
         return self.bootstrap_servers is not None

@@ -70,12 +70,15 @@ def ingest_batch_writer(spark: SparkSession, target: IngestTarget, stream_id: st
 
 
 def start_ingest(spark: SparkSession, source: TopicSource, target: IngestTarget,
-                 trigger: str | None = TABLE_TRIGGER, stream_id: str = "ingest") -> StreamingQuery:
+                 trigger: str | None = TABLE_TRIGGER, stream_id: str | None = None) -> StreamingQuery:
     """Start the topic-to-table stream.
 
     ``trigger=None`` drains what is available and stops (``availableNow``);
-    otherwise a processing-time trigger such as ``"30 seconds"``.
+    otherwise a processing-time trigger such as ``"30 seconds"``.  The
+    stream is identified in the table's log by its checkpoint location, so
+    batch ids are only compared within one checkpoint.
     """
+    stream_id = stream_id or target.checkpoint
     VersionedTable(spark, target.table).create_if_missing(
         INGEST_TABLE_COLUMNS, statement=INGEST_TABLE_DDL.format(table=target.table))
     stream = read_topic_stream(spark, source)

@@ -91,3 +91,17 @@ def test_compaction_keeps_rows_and_history(spark, scratch):
     assert snap is not None and len(t.state().live) == 1
     assert sorted(map(tuple, t.read().collect())) == before
     assert t.read(first).count() == 1
+
+
+def test_state_files_keep_current_state(spark, scratch):
+    from lakepipe.tables.versioned import STATE_EVERY
+    t = VersionedTable(spark, scratch)
+    t.create_if_missing(COLS)
+    t.append(rows(spark, [(1, "a", 5)]), stream_id="s", batch_id=0)
+    for i in range(STATE_EVERY + 3):
+        t.add_column(f"x{i}", "int")
+    assert t.append(rows(spark, [(1, "a", 5)]), stream_id="s", batch_id=0) is None
+    assert t.append(rows(spark, [(2, "b", 6)]), stream_id="s", batch_id=1) == 2
+    assert len(t.read().columns) == 3 + STATE_EVERY + 3
+    assert t.read().count() == 2 and t.read(1).count() == 1
+    assert [r["snapshot_id"] for r in t.snapshots().collect()] == [1, 2]
