@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.functions.text import base_name
+from lakepipe.functions.times import compact_utc_time
 from lakepipe.operators.flow_checks import flow_line_problems, flow_lines_passing
 from lakepipe.operators.profile import approx_profile
 from lakepipe.session import read_table, spread_small_input, work_dir
@@ -81,13 +82,9 @@ def flow_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "reason")
 
 
-# A 14-digit text that forms a real calendar time yyyyMMddHHmmss.
-_FLOW_TIME = r"^[0-9]{14}$"
-
-
 def real_flow_time(c) -> "F.Column":
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(_FLOW_TIME), F.try_to_timestamp(c, F.lit("yyyyMMddHHmmss")))
+    """A 14-digit text that forms a real calendar time yyyyMMddHHmmss, as UTC."""
+    return compact_utc_time(c)
 
 
 def flow_time_summary(records: DataFrame) -> DataFrame:

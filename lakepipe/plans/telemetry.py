@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.functions.numbers import integer_or_null, number_or_null
+from lakepipe.functions.times import layout_utc_time
 from lakepipe.operators.profile import reconcile_counts, table_profile as profile_of
 from lakepipe.plans.tables import count_reconcile_versioned
 from lakepipe.session import read_table, table_path, work_dir
@@ -17,18 +18,9 @@ TELEMETRY_TEXT_SCHEMA = ("datetime string, machineid string, volt string, rotate
 TELEMETRY_TEXT_COLUMNS = ["datetime", "machineid", "volt", "rotate", "pressure", "vibration"]
 READING_COLUMNS = ["volt", "rotate", "pressure", "vibration"]
 
-# Accepted datetime layouts, read as UTC.
-DATETIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'", "MM/dd/yyyy hh:mm:ss a"]
-DATETIME_SHAPES = [r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-                   r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$",
-                   r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"]
-
-
 def reading_time(text: Column) -> Column:
-    """First accepted layout that parses; NULL otherwise, never an error."""
-    parsed = [F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
-              for fmt, shape in zip(DATETIME_FORMATS, DATETIME_SHAPES)]
-    return F.coalesce(*parsed)
+    """First accepted layout that parses, as UTC; NULL otherwise, never an error."""
+    return layout_utc_time(text)
 
 
 def typed_readings(telemetry: DataFrame) -> DataFrame:
