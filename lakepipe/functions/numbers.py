@@ -1,7 +1,7 @@
 """Strict text-to-number parsing.
 
 Spark's cast trims white space and accepts forms such as ``' 12'``; these
-helpers accept only the plain forms a data contract names and give NULL for
+helpers accept only the plain forms a schema declares and give NULL for
 everything else, without raising under ANSI mode.
 """
 
@@ -28,17 +28,12 @@ def integer_or_null(c, spark_type: str = "int") -> Column:
 
 def number_or_null(c) -> Column:
     """Trimmed decimal text (sign, fraction, exponent allowed) as a double."""
-    t = F.trim(_col(c))
+    t = strip_space(c)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
-def unsigned_exceeds(c, bound: int) -> Column:
-    """True when unsigned digit text ``c`` is larger than ``bound``.
+def strip_space(c) -> Column:
+    """Text without leading and trailing white space (tabs and newlines too)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
 
-    Works for any length of digit string: leading zeros are dropped and a
-    string longer than the bound's digits is larger.
-    """
-    digits = F.regexp_replace(_col(c), r"^0+", "")
-    width = len(str(bound))
-    return (F.length(digits) > width) | (
-        (F.length(digits) == width) & (digits > F.lit(str(bound))))

@@ -13,7 +13,7 @@ from lakepipe.operators.offsets import latest_messages, offset_report, rejected_
 from lakepipe.session import read_table, work_dir
 from lakepipe.sources.topics import TopicSource, decode_ingest, read_topic_stream
 from lakepipe.streaming.consumer import consume_batch
-from lakepipe.streaming.ingest import (IngestTarget, _trigger, run_ingest_to_end,
+from lakepipe.streaming.ingest import (IngestTarget, with_trigger, run_ingest_to_end,
                                        start_dedup_ingest, start_running_kpi)
 
 TOPIC_TABLE = "topic_messages"
@@ -99,7 +99,7 @@ def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_ingest(read_topic_stream(spark, topic_source(data_dir)))
     writer = (decoded.writeStream.foreachBatch(show).outputMode("append")
               .option("checkpointLocation", f"{base}/checkpoint"))
-    query = _trigger(writer, None).start()
+    query = with_trigger(writer, None).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()

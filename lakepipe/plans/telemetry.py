@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.functions.numbers import integer_or_null, number_or_null
+from lakepipe.functions.numbers import integer_or_null, number_or_null, strip_space
 from lakepipe.functions.times import layout_utc_time
 from lakepipe.operators.profile import reconcile_counts, table_profile as profile_of
 from lakepipe.plans.tables import count_reconcile_versioned
@@ -26,7 +26,7 @@ def reading_time(text: Column) -> Column:
 def typed_readings(telemetry: DataFrame) -> DataFrame:
     """``(machine_id, reading_time, volt, rotate, pressure, vibration)``."""
     return telemetry.select(
-        integer_or_null(F.trim("machineid"), "bigint").alias("machine_id"),
+        integer_or_null(strip_space("machineid"), "bigint").alias("machine_id"),
         reading_time(F.col("datetime")).alias("reading_time"),
         *[number_or_null(c).alias(c) for c in READING_COLUMNS])
 

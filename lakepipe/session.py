@@ -43,15 +43,6 @@ def build_session(master: str | None = None, app_name: str = "lakepipe",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to a live session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a live session
-            pass
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

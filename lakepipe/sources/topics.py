@@ -113,25 +113,6 @@ def to_ingest_rows(messages: DataFrame, keep: list[str] | tuple = ()) -> DataFra
                           F.col("amount").cast("bigint").alias("amount"))
 
 
-def publish_frame(records: DataFrame, topic: str, partition_expr=None,
-                  offset_expr=None, at=None) -> DataFrame:
-    """Records as keyless JSON messages with the topic envelope columns.
-
-    For a Kafka sink the caller writes ``select("value", "topic")`` with
-    ``write.format("kafka")``; for a local topic the frame is appended to the
-    topic folder as is.
-    """
-    cols = [c for c in records.columns]
-    return records.select(
-        F.lit(None).cast("binary").alias("key"),
-        encode_record(*[F.col(c) for c in cols]).alias("value"),
-        F.lit(topic).alias("topic"),
-        (partition_expr if partition_expr is not None else F.lit(0)).cast("int").alias("partition"),
-        (offset_expr if offset_expr is not None else F.monotonically_increasing_id()).cast("bigint").alias("offset"),
-        (at if at is not None else F.current_timestamp()).alias("timestamp"),
-        F.lit(0).alias("timestampType"))
-
-
 def numbered_messages(records: DataFrame, topic: str, partitions: int, row: str = "_row",
                       at=None) -> DataFrame:
     """Records as topic messages spread over ``partitions`` by row number.

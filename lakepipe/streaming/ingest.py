@@ -45,7 +45,7 @@ class IngestTarget:
     checkpoint: str
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -85,7 +85,7 @@ def start_ingest(spark: SparkSession, source: TopicSource, target: IngestTarget,
     writer = (stream.writeStream.foreachBatch(ingest_batch_writer(spark, target, stream_id))
               .option("checkpointLocation", target.checkpoint)
               .outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def run_ingest_to_end(spark: SparkSession, source: TopicSource, target: IngestTarget) -> DataFrame:
@@ -133,7 +133,7 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
 
     writer = (read_topic_stream(spark, source).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def _latest_marks_dir(spark: SparkSession, marks_path: str, below: int) -> str | None:
@@ -160,7 +160,7 @@ def start_preview(spark: SparkSession, source: TopicSource, query_name: str,
               .outputMode("append"))
     if sink == "console":
         writer = writer.option("truncate", False)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_running_kpi(spark: SparkSession, source: TopicSource, out_path: str,
@@ -180,4 +180,4 @@ def start_running_kpi(spark: SparkSession, source: TopicSource, out_path: str,
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()

@@ -2,8 +2,6 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from lakepipe.operators.offsets import accept_new, offset_report, rejected_messages
 from lakepipe.sources.topics import TOPIC_SCHEMA, decode_ingest, to_ingest_rows
 from lakepipe.streaming.consumer import consume_batch, load_marks
