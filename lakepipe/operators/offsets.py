@@ -89,7 +89,7 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     last = (messages.join(side, (messages["topic"] == side["topic"])
                           & (messages["partition"] == side["partition"])
                           & (messages["offset"] == side["mark"]), "left_semi")
-            .dropDuplicates(MESSAGE_KEY))
+            .select(*MESSAGE_KEY, "value").distinct())
     decoded = decode_ingest(last, keep=["topic", "partition", "offset"])
     return decoded.select("topic", "partition", "offset",
                           F.col("id").cast("bigint").alias("id"), "name", "address",
