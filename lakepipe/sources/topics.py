@@ -92,8 +92,32 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def decode_ingest(messages: DataFrame, keep: list[str] | tuple = (),
                   wide: bool = False) -> DataFrame:
     """``keep`` columns plus ``id, name, address, amount`` decoded from ``value``."""
-    return (messages.select(*keep, decode_message("value", wide).alias("_m"))
-            .select(*keep, "_m.id", "_m.name", "_m.address", "_m.amount"))
+    parsed = messages.select(*keep, F.col("value").cast("string").alias("_text"))
+    parsed = parsed.select(*keep, "_text", decode_message(F.col("_text"), wide).alias("_m"))
+    return parsed.select(*keep, "_m.id", text_field("_m.name", "_text", "name").alias("name"),
+                         text_field("_m.address", "_text", "address").alias("address"),
+                         "_m.amount")
+
+
+# A text field read from JSON that looks like an object, array or boolean
+# is checked against the message's own JSON types (rarely needed, so the
+# extra parse only runs for such values).
+_NOT_TEXT_LOOK = r"^(\{|\[|true$|false$)"
+
+
+def text_field(decoded: str, text: str, name: str):
+    """The decoded text field, NULL when the JSON value is not a string or number.
+
+    ``from_json`` renders an object, array or boolean given for a string
+    field as its JSON text; the decode rule treats those as mismatched.
+    """
+    value = F.col(decoded)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(text)),
+                                                 f"$.{name}", "variant"))
+    mismatched = value.rlike(_NOT_TEXT_LOOK) & ~(kind.isin("STRING") | kind.startswith("DECIMAL")
+                                                 | kind.isin("TINYINT", "SMALLINT", "INT",
+                                                             "BIGINT", "DOUBLE", "FLOAT"))
+    return F.when(~F.coalesce(mismatched, F.lit(False)), value)
 
 
 def within_text_limits(name="name", address="address"):

@@ -67,3 +67,13 @@ def test_consumer_second_run_takes_only_new(spark, scratch):
     assert sorted(r["offset"] for r in second.collect()) == [3, 4]
     assert [tuple(r) for r in load_marks(spark, f"{scratch}/marks").collect()] == [("t", 0, 4)]
     assert spark.read.parquet(f"{scratch}/landing").count() == 5
+
+
+def test_non_text_values_for_text_fields_are_null(spark):
+    msgs = topic(spark, ['{"id":1,"name":{"a":1},"address":[1]}', '{"id":2,"name":true}',
+                         '{"id":3,"name":"true","address":"{x"}', '{"id":4,"name":12.5}'])
+    got = [tuple(r) for r in decode_ingest(msgs).collect()]
+    assert got == [(1, None, None, None), (2, None, None, None), (3, "true", "{x", None),
+                   (4, "12.5", None, None)]
+    reasons = {r["offset"]: r["reason"] for r in rejected_messages(msgs).collect()}
+    assert reasons == {0: "bad_field", 1: "bad_field"}
