@@ -30,6 +30,11 @@ _RAW_SCHEMA = T.StructType(
     + [T.StructField("_corrupt", T.StringType())])
 
 
+# Standard JSON only: Spark's reader would otherwise accept single-quoted
+# strings and NaN/Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,13 +49,13 @@ def decode_message(value, wide: bool = False) -> Column:
     schema = INGEST_MESSAGE_SCHEMA_WIDE if wide else INGEST_MESSAGE_SCHEMA
     text = _col(value).cast("string")
     # A NULL struct (empty input) reads as NULL in every field.
-    return F.from_json(text, schema.simpleString())
+    return F.from_json(text, schema.simpleString(), STRICT_JSON)
 
 
 def raw_message_fields(value) -> Column:
     """All four fields as raw JSON text, plus ``_corrupt`` for bad records."""
     return F.from_json(_col(value).cast("string"), _RAW_SCHEMA,
-                       {"columnNameOfCorruptRecord": "_corrupt"})
+                       {"columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON})
 
 
 def encode_record(*cols) -> Column:

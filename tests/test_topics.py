@@ -77,3 +77,9 @@ def test_non_text_values_for_text_fields_are_null(spark):
                    (4, "12.5", None, None)]
     reasons = {r["offset"]: r["reason"] for r in rejected_messages(msgs).collect()}
     assert reasons == {0: "bad_field", 1: "bad_field"}
+
+
+def test_non_standard_json_is_not_accepted(spark):
+    msgs = topic(spark, ["{'id': 1}", '{"id":NaN,"name":NaN}', '{"id":1,"id":2}'])
+    got = [tuple(r) for r in decode_ingest(msgs).collect()]
+    assert got == [(None,) * 4, (None,) * 4, (2, None, None, None)]
