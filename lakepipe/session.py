@@ -87,37 +87,36 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession, module) -> None:
     """Make a pure-Python package importable in the executors' Python workers.
 
-    Zips the package that ``module`` belongs to and adds it with
-    ``addPyFile`` (once per session).  Needed when the code is not installed
-    on the executors, e.g. when it is run from a source checkout; clusters
-    that install the package can skip it.
+    Zips the package that ``module`` belongs to into the shared checkpoint
+    folder and adds it with ``addPyFile`` (once per session).  Needed when
+    the code is not installed on the executors, e.g. when it runs from a
+    source checkout; clusters that install the package can skip it.
     """
     import importlib
+    import io
     import os
     import zipfile
 
+    from lakepipe import storage
+
     top = module.__name__.split(".")[0]
     key = (id(spark.sparkContext), top)
     if key in _SHIPPED:
         return
-    root_module = importlib.import_module(top)
-    pkg_dir = os.path.dirname(os.path.abspath(root_module.__file__))
+    pkg_dir = os.path.dirname(os.path.abspath(importlib.import_module(top).__file__))
     base = os.path.dirname(pkg_dir)
-    target = checkpoint_root(spark)
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" in target or not os.path.isdir(target):
-        target = tempfile.mkdtemp(prefix="lakepipe-code-")
-    zip_path = os.path.join(target, f"{top}-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
-            for f in files:
+            for f in sorted(files):
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, base))
-    spark.sparkContext.addPyFile(zip_path)
+    target = f"{checkpoint_root(spark)}/lakepipe/code/{top}-{uuid.uuid4().hex[:8]}.zip"
+    storage.write_bytes_exclusive(spark, target, buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
 
 

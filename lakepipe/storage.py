@@ -50,6 +50,16 @@ def write_text_exclusive(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_bytes_exclusive(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create ``path`` holding ``data``; fail if it already exists."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)
