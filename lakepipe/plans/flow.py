@@ -15,7 +15,7 @@ from lakepipe.functions.times import compact_utc_time
 from lakepipe.operators.flow_checks import flow_line_problems, flow_lines_passing
 from lakepipe.operators.profile import approx_profile
 from lakepipe.session import read_table, spread_small_input, work_dir
-from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text,
+from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text, read_flow_csv,
                                        parse_flow_lines)
 
 
@@ -240,3 +240,16 @@ SELECT ip_string1 AS source_ip, count(*) AS flows, count(DISTINCT ip_string2) AS
        max(CASE WHEN regexp_full_match("timestamp", '[0-9]{14}')
                 THEN try_strptime("timestamp", '%Y%m%d%H%M%S') END) AS last_time
 FROM r WHERE ip_string1 IS NOT NULL GROUP BY ip_string1""")
+
+
+def convert_flow_files(spark: SparkSession, paths, out: str, lossless: bool = False) -> DataFrame:
+    """Convert flow CSV files on storage, one output folder per source file.
+
+    One job reads every file (explicit schema, header skipped per file) and
+    writes Parquet partitioned by ``source_file``; rows never move between
+    files and no shuffle is involved.
+    """
+    records = read_flow_csv(spark, paths, lossless=lossless, with_file=True)
+    records = records.withColumn("source_file", base_name("file_name")).drop("file_name")
+    write_parquet(records, out, ["source_file"])
+    return spark.read.parquet(out).select("source_file", *FLOW_NAMES)
