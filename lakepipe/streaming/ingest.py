@@ -56,13 +56,15 @@ def ingest_batch_writer(spark: SparkSession, target: IngestTarget, stream_id: st
     table = VersionedTable(spark, target.table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = to_ingest_rows(batch).persist()
+        rows = to_ingest_rows(batch).withColumn("_fits", within_text_limits()).persist()
         try:
-            fits = within_text_limits()
-            (rows.where(~fits).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("append").parquet(f"{target.rejected}/batch={batch_id}"))
-            table.append(rows.where(fits), stream_id=stream_id, batch_id=batch_id,
-                         statement="stream append")
+            counts = {r["_fits"]: r["n"] for r in
+                      rows.groupBy("_fits").agg(F.count(F.lit(1)).alias("n")).collect()}
+            if counts.get(False):
+                (rows.where(~F.col("_fits")).drop("_fits").withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").parquet(f"{target.rejected}/batch={batch_id}"))
+            table.append(rows.where(F.col("_fits")).drop("_fits"), stream_id=stream_id,
+                         batch_id=batch_id, statement="stream append", count=counts.get(True, 0))
         finally:
             rows.unpersist()
 
