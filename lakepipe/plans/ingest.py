@@ -209,3 +209,24 @@ REJECTED_MESSAGES_SQL = decoded_messages_sql() + """
   FROM decoded
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+
+def ingest_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly records, total and largest amount of the ingested topic rows,
+    by message time, from a watermarked streaming aggregate."""
+    from lakepipe.streaming.ingest import read_windowed_kpi, start_windowed_kpi
+    base = work_dir(spark, "hourly-kpi")
+    query = start_windowed_kpi(spark, topic_source(data_dir), f"{base}/updates",
+                               f"{base}/checkpoint", trigger=None)
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return read_windowed_kpi(spark, f"{base}/updates")
+
+
+HOURLY_KPI_SQL = decoded_messages_sql() + """
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, CAST(sum(amount) AS BIGINT) AS total_amount, max(amount) AS max_amount
+FROM decoded
+WHERE coalesce(length(name) <= 100, true) AND coalesce(length(address) <= 500, true)
+GROUP BY ALL"""

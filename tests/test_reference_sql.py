@@ -17,6 +17,7 @@ CASES = [
     (ingest.high_value_records, ingest.HIGH_VALUE_RECORDS_SQL),
     (ingest.stream_decode_preview, ingest.DECODE_PREVIEW_SQL),
     (ingest.running_kpi, ingest.RUNNING_KPI_SQL),
+    (ingest.ingest_hourly_kpi, ingest.HOURLY_KPI_SQL),
     (ingest.stream_ingest_dedup, ingest.DEDUP_MESSAGES_SQL),
     (ingest.topic_batch_landing, ingest.LANDED_MESSAGES_SQL),
     (ingest.latest_record, ingest.LATEST_RECORD_SQL),

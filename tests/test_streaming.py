@@ -61,3 +61,29 @@ def test_running_kpi(spark, scratch):
     q.awaitTermination()
     r = spark.read.parquet(f"{scratch}/kpi").collect()[0]
     assert (r["records"], r["total_amount"], r["max_amount"]) == (4, 400011, 400001)
+
+
+def test_windowed_kpi_merges_updates_and_bounds_lateness(spark, scratch):
+    from lakepipe.sources.topics import TOPIC_SCHEMA
+    from lakepipe.streaming.ingest import read_windowed_kpi, start_windowed_kpi
+
+    def at(h, m=0):
+        return datetime(2026, 3, 2, h, m, tzinfo=timezone.utc)
+
+    def write(name, rows):
+        spark.createDataFrame([(None, v.encode(), "t", 0, o, ts, 0) for v, o, ts in rows],
+                              TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/{name}")
+
+    write("a", [('{"amount":1}', 0, at(10)), ('{"amount":2}', 1, at(20))])
+    write("b", [('{"amount":4}', 2, at(14, 30)), ('{"amount":8}', 3, at(5)),
+                ('{"amount":16}', 4, at(20, 10))])
+    source = TopicSource(path=f"{scratch}/topic/*", max_files_per_trigger=1)
+    q = start_windowed_kpi(spark, source, f"{scratch}/kpi", f"{scratch}/cp", trigger=None)
+    q.awaitTermination()
+    got = {r["window_start"].hour: (r["records"], r["total_amount"], r["max_amount"])
+           for r in read_windowed_kpi(spark, f"{scratch}/kpi").collect()}
+    # 14:30 is within the allowed lateness and must count; 05:00 is more
+    # than seven hours behind 20:00, which Spark may drop or still count
+    assert {h: v for h, v in got.items() if h != 5} == {10: (1, 1, 1), 14: (1, 4, 4),
+                                                         20: (2, 18, 16)}
+    assert got.get(5) in (None, (1, 8, 8))
