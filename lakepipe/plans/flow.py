@@ -121,7 +121,7 @@ def table_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the flow jobs, over the ``flow_csv`` lines table.
+# Cross-check SQL (DuckDB) for the flow jobs, over the ``flow_csv`` lines table.
 # A line is split with a regular expression that honours double-quoted
 # fields; '' and '""' are empty (NULL) fields.
 
@@ -230,7 +230,7 @@ def flow_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_summary(parse_flow_lines(flow_lines(spark, data_dir)))
 
 
-# Reference for the exact columns of flow_source_summary (the distinct
+# Cross-check SQL for the exact columns of flow_source_summary (the distinct
 # destination count is an estimate and is checked with a tolerance).
 FLOW_SOURCE_SUMMARY_SQL = ("WITH r AS (" + FLOW_RECORDS_SQL + """)
 SELECT ip_string1 AS source_ip, count(*) AS flows, count(DISTINCT ip_string2) AS destinations,

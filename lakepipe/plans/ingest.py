@@ -118,7 +118,7 @@ def running_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the ingest jobs over ``topic_messages``.  It
+# Cross-check SQL (DuckDB) for the ingest jobs over ``topic_messages``.  It
 # states the decode rule independently of Spark's JSON reader: a value that
 # is UTF-8 JSON holding an object gives its fields; id and amount only as
 # JSON integers within the range of the target width; name and address as

@@ -78,7 +78,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the object-store jobs.
+# Cross-check SQL (DuckDB) for the object-store jobs.
 FILE_INVENTORY_SQL = "SELECT bucket, key, size, last_modified FROM store_objects"
 TEXT_OBJECTS_SQL = """
 SELECT bucket, key, decode(body) AS text FROM store_objects

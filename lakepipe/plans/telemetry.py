@@ -74,7 +74,7 @@ def count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the telemetry jobs.
+# Cross-check SQL (DuckDB) for the telemetry jobs.
 TELEMETRY_ROWS_SQL = ("SELECT datetime, machineid, volt, rotate, pressure, vibration "
                       "FROM telemetry")
 

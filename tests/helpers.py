@@ -24,4 +24,4 @@ def assert_same_rows(spark_rows, duck_rows):
     got, exp = as_multiset(spark_rows), as_multiset(duck_rows)
     only_spark = list((got - exp).elements())[:3]
     only_duck = list((exp - got).elements())[:3]
-    assert got == exp, f"only in Spark: {only_spark}; only in reference: {only_duck}"
+    assert got == exp, f"only in Spark: {only_spark}; only in DuckDB: {only_duck}"

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the regular and the odd tables."""
+"""Each job against its DuckDB cross-check SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -50,7 +50,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_cross_check_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir).collect(), duck(data_dir).execute(sql).fetchall())
 
 
@@ -62,7 +62,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_job_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
 
 
