@@ -225,8 +225,8 @@ def ingest_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_KPI_SQL = decoded_messages_sql() + """
-SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
-       (date_trunc('hour', ts AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('hour', ts AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
        count(*) AS records, CAST(sum(amount) AS BIGINT) AS total_amount, max(amount) AS max_amount
 FROM decoded
 WHERE coalesce(length(name) <= 100, true) AND coalesce(length(address) <= 500, true)

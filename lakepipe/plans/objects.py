@@ -79,7 +79,8 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Cross-check SQL (DuckDB) for the object-store jobs.
-FILE_INVENTORY_SQL = "SELECT bucket, key, size, last_modified FROM store_objects"
+FILE_INVENTORY_SQL = ("SELECT bucket, key, size, last_modified AT TIME ZONE 'UTC' AS last_modified "
+                      "FROM store_objects")
 TEXT_OBJECTS_SQL = """
 SELECT bucket, key, decode(body) AS text FROM store_objects
 WHERE bucket = 'docs' AND starts_with(key, 'notes/')
