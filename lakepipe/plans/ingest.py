@@ -94,7 +94,11 @@ def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "preview")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{base}/rows")
+        import sys
+        # Console-style display of the batch's first rows (on stderr), then
+        # the batch is kept, overwriting its own folder if it is replayed.
+        sys.stderr.write(f"-- batch {batch_id}\n{batch._jdf.showString(20, 0, False)}")
+        batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
 
     decoded = decode_ingest(read_topic_stream(spark, topic_source(data_dir)))
     writer = (decoded.writeStream.foreachBatch(show).outputMode("append")
@@ -103,7 +107,7 @@ def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.schema("id int, name string, address string, amount int").parquet(f"{base}/rows")
+    return spark.read.parquet(f"{base}/rows").select("id", "name", "address", "amount")
 
 
 def running_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
