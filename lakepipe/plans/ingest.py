@@ -97,7 +97,7 @@ def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         import sys
         # Console-style display of the batch's first rows (on stderr), then
         # the batch is kept, overwriting its own folder if it is replayed.
-        sys.stderr.write(f"-- batch {batch_id}\n{batch._jdf.showString(20, 0, False)}")
+        sys.stderr.write(f"-- batch {batch_id}\n{batch._jdf.showString(20, 0, False)}\n")
         batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
 
     decoded = decode_ingest(read_topic_stream(spark, topic_source(data_dir)))
