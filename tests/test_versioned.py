@@ -105,3 +105,16 @@ def test_state_files_keep_current_state(spark, scratch):
     assert len(t.read().columns) == 3 + STATE_EVERY + 3
     assert t.read().count() == 2 and t.read(1).count() == 1
     assert [r["snapshot_id"] for r in t.snapshots().collect()] == [1, 2]
+
+
+def test_catalog_statements_parse(spark):
+    from lakepipe.tables import native
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    for text in [native.create_if_missing_sql("cat.db.ingest", COLS),
+                 native.replace_as_select_sql("cat.db.t", "SELECT * FROM cat.db.ingest LIMIT 300"),
+                 native.add_column_sql("cat.db.t", "selcol", "VARCHAR(10)"),
+                 native.rename_column_sql("cat.db.t", "selcol", "highval"),
+                 native.update_sql("cat.db.t", {"highval": "'Y'"}, "amount > 400000"),
+                 native.snapshots_sql("cat.db.t"), native.history_sql("cat.db.t"),
+                 native.time_travel_sql("cat.db.t", 123)]:
+        parser.parsePlan(text)
