@@ -63,8 +63,9 @@ def ingest_batch_writer(spark: SparkSession, target: IngestTarget, stream_id: st
             if counts.get(False):
                 (rows.where(~F.col("_fits")).drop("_fits").withColumn("batch_id", F.lit(batch_id))
                  .write.mode("overwrite").parquet(f"{target.rejected}/batch={batch_id}"))
-            table.append(rows.where(F.col("_fits")).drop("_fits"), stream_id=stream_id,
-                         batch_id=batch_id, statement="stream append", count=counts.get(True, 0))
+            if counts.get(True):  # a batch with nothing to store commits nothing
+                table.append(rows.where(F.col("_fits")).drop("_fits"), stream_id=stream_id,
+                             batch_id=batch_id, statement="stream append", count=counts[True])
         finally:
             rows.unpersist()
 
