@@ -62,11 +62,31 @@ class TopicSource:
         return opts
 
 
-def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """What is on the topic now, as a bounded DataFrame."""
+def starting_offsets_json(marks: DataFrame) -> str:
+    """Kafka ``startingOffsets`` that resume after each partition's mark.
+
+    ``marks`` has one row per topic partition (``topic, partition, mark``),
+    so collecting it is metadata-sized.  Partitions without a mark are not
+    listed and start from the earliest offset.
+    """
+    import json
+    out: dict = {}
+    for row in marks.collect():
+        out.setdefault(row["topic"], {})[str(row["partition"])] = int(row["mark"]) + 1
+    return json.dumps(out, sort_keys=True)
+
+
+def read_topic(spark: SparkSession, source: TopicSource, marks: DataFrame | None = None) -> DataFrame:
+    """What is on the topic now, as a bounded DataFrame.
+
+    With ``marks`` and a Kafka source, the read starts after the marks, so
+    already consumed offsets are never fetched from the broker.
+    """
     if source.is_kafka():
         opts = source.kafka_options()
         opts.setdefault("endingOffsets", "latest")
+        if marks is not None:
+            opts["startingOffsets"] = starting_offsets_json(marks)
         return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.schema(TOPIC_SCHEMA)
     if source.glob:

@@ -83,3 +83,12 @@ def test_non_standard_json_is_not_accepted(spark):
     msgs = topic(spark, ["{'id': 1}", '{"id":NaN,"name":NaN}', '{"id":1,"id":2}'])
     got = [tuple(r) for r in decode_ingest(msgs).collect()]
     assert got == [(None,) * 4, (None,) * 4, (2, None, None, None)]
+
+
+def test_starting_offsets_after_marks(spark):
+    import json
+
+    from lakepipe.sources.topics import starting_offsets_json
+    marks = spark.createDataFrame([("t", 0, 41), ("t", 2, 9), ("u", 0, 0)],
+                                  "topic string, partition int, mark bigint")
+    assert json.loads(starting_offsets_json(marks)) == {"t": {"0": 42, "2": 10}, "u": {"0": 1}}
