@@ -62,31 +62,36 @@ class TopicSource:
         return opts
 
 
-def starting_offsets_json(marks: DataFrame) -> str:
+def starting_offsets_json(marks: DataFrame, partitions: dict[str, int] | None = None) -> str:
     """Kafka ``startingOffsets`` that resume after each partition's mark.
 
     ``marks`` has one row per topic partition (``topic, partition, mark``),
-    so collecting it is metadata-sized.  Partitions without a mark are not
-    listed and start from the earliest offset.
+    so collecting it is metadata-sized.  Kafka's batch reader needs every
+    partition listed: ``partitions`` gives each topic's partition count, and
+    partitions without a mark start from the earliest offset (-2).
     """
     import json
     out: dict = {}
+    for topic, count in (partitions or {}).items():
+        out[topic] = {str(p): -2 for p in range(count)}
     for row in marks.collect():
         out.setdefault(row["topic"], {})[str(row["partition"])] = int(row["mark"]) + 1
     return json.dumps(out, sort_keys=True)
 
 
-def read_topic(spark: SparkSession, source: TopicSource, marks: DataFrame | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, source: TopicSource,
+               starting_offsets: str | None = None) -> DataFrame:
     """What is on the topic now, as a bounded DataFrame.
 
-    With ``marks`` and a Kafka source, the read starts after the marks, so
-    already consumed offsets are never fetched from the broker.
+    For a Kafka source, ``starting_offsets`` (e.g. from
+    ``starting_offsets_json``) makes the read begin after the saved marks,
+    so already consumed offsets are never fetched from the broker.
     """
     if source.is_kafka():
         opts = source.kafka_options()
         opts.setdefault("endingOffsets", "latest")
-        if marks is not None:
-            opts["startingOffsets"] = starting_offsets_json(marks)
+        if starting_offsets is not None:
+            opts["startingOffsets"] = starting_offsets
         return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.schema(TOPIC_SCHEMA)
     if source.glob:

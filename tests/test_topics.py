@@ -91,4 +91,5 @@ def test_starting_offsets_after_marks(spark):
     from lakepipe.sources.topics import starting_offsets_json
     marks = spark.createDataFrame([("t", 0, 41), ("t", 2, 9), ("u", 0, 0)],
                                   "topic string, partition int, mark bigint")
-    assert json.loads(starting_offsets_json(marks)) == {"t": {"0": 42, "2": 10}, "u": {"0": 1}}
+    assert json.loads(starting_offsets_json(marks, {"t": 3})) == {
+        "t": {"0": 42, "1": -2, "2": 10}, "u": {"0": 1}}
