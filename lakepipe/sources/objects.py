@@ -24,8 +24,11 @@ OBJECT_COLUMNS = ["bucket", "key", "size", "last_modified", "body"]
 def read_object_store(spark: SparkSession, root: str, ignore_corrupt: bool = True) -> DataFrame:
     """Objects under ``root`` (every file, any depth) as an object collection.
 
-    ``binaryFile`` skips names starting with '_' or '.', which Hadoop treats
-    as hidden; such objects are absent here.
+    Spark lists the files (in parallel for large trees) and reads bodies only
+    when ``body`` is selected.  ``binaryFile`` skips empty files and names
+    starting with '_' or '.', which Hadoop treats as hidden, so such objects
+    are absent here; collections that must include them are read from a
+    table of objects instead.  Keys keep spaces and Unicode as they are.
     """
     root = root.rstrip("/")
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
