@@ -78,6 +78,27 @@ def tree_ingest(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
     return loaded, failed
 
 
+def tree_ingest_files(spark: SparkSession, root: str, prefix: str) -> tuple[DataFrame, DataFrame]:
+    """A directory tree on storage as ``(key, size, content)`` under ``prefix``.
+
+    Files that cannot be read are skipped by the reader and reported: the
+    listing (which reads no content) is compared with the loaded files, so
+    ``failed`` holds ``(key, size)`` of every listed file that did not load.
+    """
+    root = root.rstrip("/")
+    base = r"^.*?" + _escape(root.split(":", 1)[-1]) + r"/(.*)$"
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+               .select("path", "length"))
+    loaded = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .option("ignoreCorruptFiles", True).load(root).select("path", "length", "content"))
+    rel = F.regexp_extract(F.col("path"), base, 1)
+    objects_ = loaded.select(prefixed_key(prefix, rel).alias("key"),
+                             F.col("length").alias("size"), F.col("content"))
+    failed = (listing.join(loaded.select("path"), "path", "left_anti")
+              .select(prefixed_key(prefix, rel).alias("key"), F.col("length").alias("size")))
+    return objects_, failed
+
+
 def object_keys(objects: DataFrame, prefix: str) -> DataFrame:
     """Target keys under ``prefix`` and names of decompressed LZ4 objects."""
     return objects.select("bucket", "key", prefixed_key(prefix, "key").alias("target_key"),

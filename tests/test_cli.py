@@ -43,3 +43,11 @@ def test_ingest_command_from_folder_topic(spark, scratch):
                  "--rejected", f"{scratch}/r", "--checkpoint", f"{scratch}/c", "--once"]) == 0
     assert [tuple(r) for r in VersionedTable(spark, f"{scratch}/t").read().collect()] == [
         (1, None, None, 7)]
+
+
+def test_convert_and_inventory_commands(spark, scratch, capsys):
+    spark.createDataFrame([("a", " 1 ")], "x string, y string").write.parquet(f"{scratch}/src")
+    assert main(["convert", f"{scratch}/src", "parquet", f"{scratch}/dst", "json"]) == 0
+    assert [tuple(r) for r in spark.read.schema("x string, y string").json(f"{scratch}/dst").collect()] == [("a", " 1 ")]
+    assert main(["inventory", scratch]) == 0
+    assert "src" in capsys.readouterr().out

@@ -74,3 +74,13 @@ def test_store_on_files(spark, scratch):
     rows = df.collect()
     assert rows and all(r["bucket"] == "docs" for r in rows)
     assert any(r["key"].startswith("n/part-") for r in rows)
+
+
+def test_tree_ingest_from_files(spark, scratch):
+    from lakepipe.sources.objects import tree_ingest_files
+    spark.createDataFrame([("hello",)], "value string").coalesce(1).write.text(f"{scratch}/tree/a/b")
+    loaded, failed = tree_ingest_files(spark, f"{scratch}/tree", "archive")
+    rows = loaded.collect()
+    assert rows and all(r["key"].startswith("archive/a/b/part-") for r in rows)
+    assert all(r["size"] == len(r["content"]) for r in rows)
+    assert failed.count() == 0
