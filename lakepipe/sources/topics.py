@@ -134,15 +134,16 @@ def text_field(decoded: str, text: str, name: str):
     """The decoded text field, NULL when the JSON value is not a string or number.
 
     ``from_json`` renders an object, array or boolean given for a string
-    field as its JSON text; the decode rule treats those as mismatched.
+    field as its JSON text; the decode rule treats those as mismatched.  The
+    message is parsed again only for values that look like that: the check
+    sits in a CASE branch, which Spark evaluates lazily and does not hoist.
     """
     value = F.col(decoded)
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(text)),
                                                  f"$.{name}", "variant"))
-    mismatched = value.rlike(_NOT_TEXT_LOOK) & ~(kind.isin("STRING") | kind.startswith("DECIMAL")
-                                                 | kind.isin("TINYINT", "SMALLINT", "INT",
-                                                             "BIGINT", "DOUBLE", "FLOAT"))
-    return F.when(~F.coalesce(mismatched, F.lit(False)), value)
+    text_or_number = (kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE",
+                                "FLOAT") | kind.startswith("DECIMAL"))
+    return F.when(value.rlike(_NOT_TEXT_LOOK), F.when(text_or_number, value)).otherwise(value)
 
 
 def within_text_limits(name="name", address="address"):

@@ -8,6 +8,8 @@ with topic partitions (Kafka) or files (folder topics).
 Exactly-once into the table comes from two pieces: the checkpoint records
 consumed offsets, and the sink skips a batch id that is already in the
 table's commit log, so a batch replayed after a crash adds nothing twice.
+Each batch is decoded and written in a single pass; its row counts come
+from a Spark ``Observation`` on that pass rather than a cache or a re-read.
 Rows whose text exceeds the table's limits go to a rejected-rows folder
 instead of failing the batch.
 """
@@ -56,18 +58,24 @@ def ingest_batch_writer(spark: SparkSession, target: IngestTarget, stream_id: st
     table = VersionedTable(spark, target.table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = to_ingest_rows(batch).withColumn("_fits", within_text_limits()).persist()
-        try:
-            counts = {r["_fits"]: r["n"] for r in
-                      rows.groupBy("_fits").agg(F.count(F.lit(1)).alias("n")).collect()}
-            if counts.get(False):
-                (rows.where(~F.col("_fits")).drop("_fits").withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").parquet(f"{target.rejected}/batch={batch_id}"))
-            if counts.get(True):  # a batch with nothing to store commits nothing
-                table.append(rows.where(F.col("_fits")).drop("_fits"), stream_id=stream_id,
-                             batch_id=batch_id, statement="stream append", count=counts[True])
-        finally:
-            rows.unpersist()
+        from pyspark.sql import Observation
+        if table.is_committed(stream_id, batch_id):
+            return  # a replayed batch that was committed before a crash
+        rows = to_ingest_rows(batch).withColumn("_fits", within_text_limits())
+        # One pass decodes and writes the storable rows; the observation
+        # counts both kinds on the way, so nothing is cached or re-read.
+        seen = Observation(f"ingest-batch-{batch_id}")
+        observed = rows.observe(seen, F.count(F.when(F.col("_fits"), 1)).alias("ok"),
+                                F.count(F.when(~F.col("_fits"), 1)).alias("rejected"))
+        folder, _ = table.write_data(observed.where(F.col("_fits")).drop("_fits"),
+                                     read_back=False)
+        counts = seen.get
+        if counts["rejected"]:  # rare: decode the batch again for the rejected rows
+            (rows.where(~F.col("_fits")).drop("_fits").withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").parquet(f"{target.rejected}/batch={batch_id}"))
+        if counts["ok"]:  # a batch with nothing to store commits nothing
+            table.commit_append(folder, counts["ok"], stream_id=stream_id, batch_id=batch_id,
+                                statement="stream append")
 
     return write
 
