@@ -129,18 +129,19 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
         previous_dir = _latest_marks_dir(spark, marks_path, below=batch_id)
         previous = (spark.read.schema(MARK_SCHEMA).parquet(previous_dir)
                     if previous_dir else None)
-        accepted = accept_new(batch, previous).persist()
-        try:
-            rows = decode_ingest(accepted, keep=MESSAGE_KEY)
-            rows = rows.select(*MESSAGE_KEY, F.col("id").cast("bigint").alias("id"), "name",
-                               "address", F.col("amount").cast("bigint").alias("amount"))
-            rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            marks = high_water_marks(accepted)
-            if previous is not None:
-                marks = merge_marks(previous, marks)
-            marks.coalesce(1).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
-        finally:
-            accepted.unpersist()
+        accepted = accept_new(batch, previous)
+        rows = decode_ingest(accepted, keep=MESSAGE_KEY)
+        rows = rows.select(*MESSAGE_KEY, F.col("id").cast("bigint").alias("id"), "name",
+                           "address", F.col("amount").cast("bigint").alias("amount"))
+        out = f"{table_path}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(out)
+        # Marks come from the written keys (three small columns), so the
+        # batch is neither cached nor decoded twice.
+        marks = high_water_marks(spark.read.schema("topic string, partition int, offset bigint")
+                                 .parquet(out))
+        if previous is not None:
+            marks = merge_marks(previous, marks)
+        marks.coalesce(1).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
 
     writer = (read_topic_stream(spark, source).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -87,3 +87,15 @@ def test_windowed_kpi_merges_updates_and_bounds_lateness(spark, scratch):
     assert {h: v for h, v in got.items() if h != 5} == {10: (1, 1, 1), 14: (1, 4, 4),
                                                          20: (2, 18, 16)}
     assert got.get(5) in (None, (1, 8, 8))
+
+
+def test_dedup_batch_of_only_replays(spark, scratch):
+    source = TopicSource(path=f"{scratch}/topic/*", max_files_per_trigger=1)
+    write_topic(spark, f"{scratch}/topic/a", ['{"id":1}', '{"id":2}'])
+    write_topic(spark, f"{scratch}/topic/b", ['{"id":1}', '{"id":2}'])  # the same offsets again
+    write_topic(spark, f"{scratch}/topic/c", ['{"id":3}'], start=2)
+    q = start_dedup_ingest(spark, source, f"{scratch}/out", f"{scratch}/marks",
+                           f"{scratch}/checkpoint", trigger=None)
+    q.awaitTermination()
+    got = sorted((r["offset"], r["id"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(0, 1), (1, 2), (2, 3)]
