@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakepipe.functions.text import base_name
 from lakepipe.functions.times import compact_utc_time
-from lakepipe.operators.flow_checks import flow_line_problems, flow_lines_passing
+from lakepipe.operators.flow_validation import flow_line_problems, flow_lines_passing
 from lakepipe.operators.profile import approx_profile
 from lakepipe.session import read_table, spread_small_input, work_dir
 from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text, read_flow_csv,
@@ -167,7 +167,7 @@ FLOW_HEAD_SQL = (_flow_sql_fields() + "\nSELECT file_name, line_no, v[1] AS \"ti
 
 
 def _flow_problem_sql() -> str:
-    from lakepipe.operators.flow_checks import NUMBER_FIELDS, upper_bound
+    from lakepipe.operators.flow_validation import NUMBER_FIELDS, upper_bound
     names = FLOW_NAMES
     idx = {n: i + 1 for i, n in enumerate(names)}
     empty = " OR ".join(f"v[{i}] IS NULL" for i in range(1, 28))

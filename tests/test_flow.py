@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakepipe.operators.flow_checks import flow_line_problems
+from lakepipe.operators.flow_validation import flow_line_problems
 from lakepipe.operators.profile import approx_profile
 from lakepipe.sources.flow_csv import FLOW_NAMES, parse_flow_lines, read_flow_csv
 
@@ -92,7 +92,7 @@ def test_flow_names_are_27():
 
 
 def test_passing_lines_complement_problems(spark):
-    from lakepipe.operators.flow_checks import flow_lines_passing
+    from lakepipe.operators.flow_validation import flow_lines_passing
     ok = GOOD.format(u1=1, u2=2)
     df = lines_df(spark, [ok, "1,2,3", ok.replace(",21084,", ",-1,"), ""])
     assert [r["line_no"] for r in flow_lines_passing(df).collect()] == [2]

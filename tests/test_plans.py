@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakepipe.operators.flow_checks import flow_line_problems
+from lakepipe.operators.flow_validation import flow_line_problems
 from lakepipe.operators.offsets import latest_messages
 from lakepipe.sources.flow_csv import parse_flow_lines
 from lakepipe.sources.objects import inventory
