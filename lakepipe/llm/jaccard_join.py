@@ -94,41 +94,32 @@ def _set_key(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, set_key, n_shingles, sketch`` of every document."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(_set_key, sets), pa.int64()),
-                 pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(_sketch, sets), pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "n_shingles", "sketch"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {id_type}, set_key long, n_shingles long, sketch array<long>")
+def _describe(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
+    """``doc_id, set_key, n_shingles, sketch, signatures`` of every document.
 
-
-def _signed(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
-    """``set_key, signature`` rows; a task gives each set once, however many copies it reads."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
+    A task gives a set's signatures once, however many copies it reads; they are
+    NULL for the others.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int | None] = {None}
         for batch in batches:
-            keys, values = [], []
+            keys, sizes, sketches, signed = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
-                key = _set_key(shingles)
-                if key is not None and key not in done:
-                    done.add(key)
-                    keys.append(key)
-                    values.append(signatures.of(shingles).view(np.int64))
+                keys.append(_set_key(shingles))
+                sizes.append(len(shingles))
+                sketches.append(_sketch(shingles))
+                signed.append(None if keys[-1] in done else signatures.of(shingles).view(np.int64))
+                done.add(keys[-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(values, pa.list_(pa.int64()))],
-                ["set_key", "signatures"])
+                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "set_key", "n_shingles", "sketch", "signatures"])
 
-    return (docs.select("text").mapInArrow(sign, "set_key long, signatures array<long>")
-            .select("set_key", F.explode("signatures").alias("signature")))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {id_type}, set_key long, n_shingles long, sketch array<long>, "
+                  "signatures array<long>")
 
 
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -184,11 +175,13 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     a NULL id link with nothing but those copies, and have no component id.
     """
     docs = docs.select("doc_id", "text")
-    described = _written(_describe(docs, width), "described-sets")
+    described = _written(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
     classes = _written(described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "set-classes")
-    signed = _signed(docs, width, Signatures(similarity, grouped))
+    # Dealt out by signature once, for both the counting and the join.
+    signed = (described.select("set_key", F.explode("signatures").alias("signature"))
+              .repartition("signature"))
     shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
     members = _written(signed.join(shared.where("pivot < top"), "signature")
                        .select("signature", "set_key", "pivot").distinct()
