@@ -30,7 +30,11 @@ from lakepipe.session import work_dir
 
 # A size band's largest set has about this many times the shingles of its smallest.
 BAND_GROWTH = Fraction(13, 10)
+
+# 64-bit words of the sketch that travels with signatures, and of the one that
+# candidate pairs are held against.  A longer one tells larger sets apart.
 SKETCH_WORDS = 4
+FINE_SKETCH_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -80,11 +84,11 @@ class Signatures:
         return np.unique(np.concatenate(out))
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
+def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """Parities of the shingles per hashed bit: sets differ in at least as many elements as bits."""
-    bits = np.bincount((mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                       minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+    places = mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(64 * words)
+    bits = np.bincount(places.astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _set_key(shingles: np.ndarray) -> int | None:
@@ -95,7 +99,7 @@ def _set_key(shingles: np.ndarray) -> int | None:
 
 
 def _describe(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
-    """``doc_id, set_key, n_shingles, sketch, signatures`` of every document.
+    """``doc_id, set_key, n_shingles``, both sketches and ``signatures`` of every document.
 
     A task gives a set's signatures once, however many copies it reads; they are
     NULL for the others.
@@ -103,23 +107,25 @@ def _describe(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int | None] = {None}
         for batch in batches:
-            keys, sizes, sketches, signed = [], [], [], []
+            keys, sizes, sketches, fine, signed = [], [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 keys.append(_set_key(shingles))
                 sizes.append(len(shingles))
-                sketches.append(_sketch(shingles))
+                sketches.append(_sketch(shingles, SKETCH_WORDS))
+                fine.append(_sketch(shingles, FINE_SKETCH_WORDS))
                 signed.append(None if keys[-1] in done else signatures.of(shingles).view(np.int64))
                 done.add(keys[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(sketches, pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "n_shingles", "sketch", "signatures"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(fine, pa.list_(pa.int64())),
+                 pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "set_key", "n_shingles", "sketch", "fine_sketch", "signatures"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {id_type}, set_key long, n_shingles long, sketch array<long>, "
-                  "signatures array<long>")
+                  "fine_sketch array<long>, signatures array<long>")
 
 
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -140,20 +146,25 @@ def _written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _may_be_similar(similarity: Fraction, a: str, b: str) -> Column:
+def _may_be_similar(similarity: Fraction, a: str, b: str, sketch: str = "sketch") -> Column:
     """Whether sizes and sketches leave room for the wanted similarity."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     share = similarity / (1 + similarity)
     common = F.ceil(total * share.numerator / share.denominator - 1e-9)
-    bits = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                for i in range(SKETCH_WORDS)), F.lit(0))
+    words = SKETCH_WORDS if sketch == "sketch" else FINE_SKETCH_WORDS
+    bits = sum((F.bit_count(F.col(f"{a}.{sketch}")[i].bitwiseXOR(F.col(f"{b}.{sketch}")[i]))
+                for i in range(words)), F.lit(0))
     return ((common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles")) & (bits <= total - 2 * common))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
               similarity: Fraction) -> DataFrame:
     """The ``pairs`` (``a, b`` set keys) whose sets really are similar."""
-    pairs = _written(pairs, "candidate-pairs")
+    sized = classes.select("set_key", "n_shingles", "fine_sketch")
+    pairs = _written(
+        pairs.join(sized.alias("m"), F.col("a") == F.col("m.set_key"))
+        .join(sized.alias("p"), (F.col("b") == F.col("p.set_key"))
+              & _may_be_similar(similarity, "m", "p", "fine_sketch")).select("a", "b"), "candidate-pairs")
     asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_key")
     readers = classes.join(asked, "set_key").select(F.col("holder").alias("doc_id"))
     sets = _written(_shingle_sets(docs.join(readers, "doc_id", "left_semi"), width)
@@ -178,10 +189,10 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     described = _written(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
     classes = _written(described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles"),
-        F.first("sketch").alias("sketch")), "set-classes")
+        F.first("sketch").alias("sketch"), F.first("fine_sketch").alias("fine_sketch")), "set-classes")
     # Dealt out by signature once, for both the counting and the join.
     signed = (described.select("set_key", F.explode("signatures").alias("signature"))
-              .repartition("signature"))
+              .where("signature IS NOT NULL").repartition("signature"))
     shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
     members = _written(signed.join(shared.where("pivot < top"), "signature")
                        .select("signature", "set_key", "pivot").distinct()
