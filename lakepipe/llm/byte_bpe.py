@@ -24,6 +24,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import lakepipe
+from lakepipe.session import ship_package
+
 # How text is split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -181,6 +184,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
     NULL counts as empty and gives no ids.  The ranks are read on the driver
     and broadcast; their size is the vocabulary's.
     """
+    ship_package(docs.sparkSession, lakepipe)
     ranks = read_ranks(ranks_file)
     digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -198,6 +202,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for."""
+    ship_package(encoded.sparkSession, lakepipe)
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     @F.pandas_udf("binary")

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import lakepipe
 from lakepipe.llm.components import connected_components
 from lakepipe.llm.shingles import mix, shingle_set
-from lakepipe.session import work_dir
+from lakepipe.session import ship_package, work_dir
 
 # A size band's largest set has about this many times the shingles of its smallest.
 BAND_GROWTH = Fraction(13, 10)
@@ -185,6 +186,7 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     reach.  Texts without words link with nothing.  Texts of which every copy has
     a NULL id link with nothing but those copies, and have no component id.
     """
+    ship_package(docs.sparkSession, lakepipe)
     docs = docs.select("doc_id", "text")
     described = _written(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
     classes = _written(described.where("set_key IS NOT NULL").groupBy("set_key").agg(

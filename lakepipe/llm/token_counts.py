@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, normalizers, pre_tokenizers
 
+import lakepipe
+from lakepipe.session import ship_package
+
 # Words whose merged length a worker remembers at a time.
 REMEMBERED_WORDS = 500_000
 
@@ -113,8 +116,10 @@ class TokenCounter:
                            for part in parts)
 
 
-# One counter a worker process, so that later tasks find the words of earlier ones.
-_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def _counter(definition: str, whole: tuple[str, ...]) -> TokenCounter:
+    """One counter a worker process, so that later tasks find the words of earlier ones."""
+    return TokenCounter(definition, whole)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -123,6 +128,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     ``tokenizer_file`` is read on the driver; its text and the proven words,
     both bounded by the vocabulary, are broadcast.
     """
+    ship_package(docs.sparkSession, lakepipe)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     whole = tuple(whole_token_words(Tokenizer.from_str(definition)))
