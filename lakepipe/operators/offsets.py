@@ -19,10 +19,6 @@ from lakepipe.sources.topics import (ADDRESS_MAX_CHARS, MESSAGE_KEY,
 
 MARK_SCHEMA = "topic string, partition int, mark bigint"
 
-# Marks are one row per topic partition; above this many rows they are
-# joined with a shuffle instead of being broadcast.
-BROADCAST_MARKS_LIMIT = 100_000
-
 
 def high_water_marks(messages: DataFrame) -> DataFrame:
     """``(topic, partition, mark)``: the largest offset of each partition."""
@@ -36,9 +32,7 @@ def merge_marks(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _join_marks(messages: DataFrame, marks: DataFrame) -> DataFrame:
-    n = marks.count()
-    side = F.broadcast(marks) if n <= BROADCAST_MARKS_LIMIT else marks
-    return messages.join(side, ["topic", "partition"], "left")
+    return messages.join(marks, ["topic", "partition"], "left")
 
 
 def accept_new(messages: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -80,15 +74,11 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
     The largest offset per partition comes from a hash aggregate (one row
     per partition); the messages at those offsets are then picked with a
-    size-checked broadcast join, so no sort or wide shuffle of the topic is
+    semi-join, so no sort or wide shuffle of the topic is
     needed.  Replayed copies are identical, so one is kept.
     """
     marks = high_water_marks(messages)
-    n = marks.count()
-    side = F.broadcast(marks) if n <= BROADCAST_MARKS_LIMIT else marks
-    last = (messages.join(side, (messages["topic"] == side["topic"])
-                          & (messages["partition"] == side["partition"])
-                          & (messages["offset"] == side["mark"]), "left_semi")
+    last = (messages.join(marks.withColumnRenamed("mark", "offset"), MESSAGE_KEY, "left_semi")
             .select(*MESSAGE_KEY, "value").distinct())
     decoded = decode_ingest(last, keep=["topic", "partition", "offset"])
     return decoded.select("topic", "partition", "offset",

@@ -14,14 +14,14 @@ from lakepipe.functions.text import base_name
 from lakepipe.functions.times import compact_utc_time
 from lakepipe.operators.flow_validation import flow_line_problems, flow_lines_passing
 from lakepipe.operators.profile import approx_profile
-from lakepipe.session import read_table, spread_small_input, work_dir
+from lakepipe.session import read_table, work_dir
 from lakepipe.sources.flow_csv import (FLOW_NAMES, flow_lines_as_text, read_flow_csv,
                                        parse_flow_lines)
 
 
 def flow_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines, spread over the cores when the input has few splits."""
-    return spread_small_input(read_table(spark, data_dir, "flow_csv"))
+    return read_table(spark, data_dir, "flow_csv")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -64,8 +64,10 @@ def convert_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "flow-many")
     lines = flow_lines(spark, data_dir).withColumn("source_file", base_name("file_name"))
-    write_parquet(parse_flow_lines(lines, keep=("source_file",)), out, ["source_file"])
-    return spark.read.parquet(out).select("source_file", *FLOW_NAMES)
+    records = parse_flow_lines(lines, keep=("source_file",))
+    write_parquet(records, out, ["source_file"])
+    # With its schema given, a file named 0007.csv keeps its name as text.
+    return spark.read.schema(records.schema).parquet(out).select("source_file", *FLOW_NAMES)
 
 
 def flow_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,17 +214,18 @@ FROM t""")
 def source_summary(records: DataFrame) -> DataFrame:
     """Per source address: flows, distinct destinations, bytes, real-time span.
 
-    Every aggregate is algebraic or a mergeable sketch, so each task sends
-    one partial row per source to the shuffle: a source that appears in a
-    large share of all flows costs no more in the shuffle than any other.
+    Flows are summed per pair of addresses first, so a busy source is spread
+    over its destinations, and their exact number is a plain count.
     """
     t = real_flow_time("timestamp")
     return (records.where(F.col("ip_string1").isNotNull())
-            .groupBy(F.col("ip_string1").alias("source_ip"))
-            .agg(F.count(F.lit(1)).alias("flows"),
-                 F.approx_count_distinct("ip_string2", 0.02).alias("destinations_estimate"),
-                 F.sum("data_length_bytes_uint16").alias("bytes"),
-                 F.min(t).alias("first_time"), F.max(t).alias("last_time")))
+            .groupBy(F.col("ip_string1").alias("source_ip"), "ip_string2")
+            .agg(F.count(F.lit(1)).alias("flows"), F.sum("data_length_bytes_uint16").alias("bytes"),
+                 F.min(t).alias("first_time"), F.max(t).alias("last_time"))
+            .groupBy("source_ip")
+            .agg(F.sum("flows").alias("flows"), F.count("ip_string2").alias("destinations"),
+                 F.sum("bytes").alias("bytes"), F.min("first_time").alias("first_time"),
+                 F.max("last_time").alias("last_time")))
 
 
 def flow_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +233,7 @@ def flow_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_summary(parse_flow_lines(flow_lines(spark, data_dir)))
 
 
-# Cross-check SQL for the exact columns of flow_source_summary (the distinct
-# destination count is an estimate and is checked with a tolerance).
+# Cross-check SQL for flow_source_summary.
 FLOW_SOURCE_SUMMARY_SQL = ("WITH r AS (" + FLOW_RECORDS_SQL + """)
 SELECT ip_string1 AS source_ip, count(*) AS flows, count(DISTINCT ip_string2) AS destinations,
        sum(data_length_bytes_uint16) AS bytes,

@@ -21,8 +21,8 @@ HIGH_VALUE_BOUND = 400000
 
 
 def topic_source(data_dir: str) -> TopicSource:
-    """The topic table of a data folder as a folder topic."""
-    return TopicSource(path=data_dir, glob=f"{TOPIC_TABLE}.parquet")
+    """The topic table of a data folder as a folder topic, be it one file or a folder of files."""
+    return TopicSource(path=f"{data_dir.rstrip('/')}/{TOPIC_TABLE}.parquet*")
 
 
 def new_ingest_target(spark: SparkSession, name: str = "ingest") -> IngestTarget:

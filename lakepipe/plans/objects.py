@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.session import read_table, spread_small_input, work_dir
+from lakepipe.session import read_table, work_dir
 from lakepipe.sources.flow_csv import FLOW_NAMES, parse_flow_lines
 from lakepipe.sources.objects import (csv_objects_inferred, inventory,
                                       lz4_object_lines, object_keys,
@@ -22,7 +22,7 @@ def objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects spread over the cores for per-object CPU work (decoding bodies)."""
-    return spread_small_input(objects(spark, data_dir))
+    return objects(spark, data_dir)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

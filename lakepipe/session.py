@@ -118,17 +118,3 @@ def ship_package(spark: SparkSession, module) -> None:
     storage.write_bytes_exclusive(spark, target, buffer.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
-
-
-def spread_small_input(df):
-    """Round-robin ``df`` over all cores when it has fewer splits than cores.
-
-    CPU-heavy parsing (CSV fields, JSON) of a small input that arrives as one
-    or two large row groups would otherwise run on one or two cores.  A
-    large input already has many more splits than cores and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -16,16 +16,28 @@ def declare_external_table(spark: SparkSession, name: str, path: str, schema: st
     """Declare ``name`` over existing files with a fixed schema; read through it.
 
     The table is external: dropping it leaves the files.  A previous
-    declaration under the same name is replaced.  The name is qualified
+    declaration under the same name is replaced; a managed table, whose files
+    a drop would delete, is refused.  The name is qualified
     with the current database, so a temporary view of the same name does
     not shadow it.
     """
     qualified = _qualified(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    _forget_external(spark, qualified)
     spark.sql(f"CREATE TABLE {qualified} ({schema}) USING {source} OPTIONS (path '{path}')")
     return spark.table(qualified)
 
 
+def _forget_external(spark: SparkSession, qualified: str) -> None:
+    """Drop an external table's declaration; raise for a managed table."""
+    if not spark.catalog.tableExists(qualified):
+        return
+    details = {r["col_name"]: r["data_type"] for r in
+               spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    if details.get("Type") != "EXTERNAL":
+        raise ValueError(f"{qualified} exists and is not an external table")
+    spark.sql(f"DROP TABLE {qualified}")
+
+
 def _qualified(spark: SparkSession, name: str) -> str:
     if "." in name:
         return name
@@ -34,7 +46,7 @@ def _qualified(spark: SparkSession, name: str) -> str:
 
 def drop_declaration(spark: SparkSession, name: str) -> None:
     """Forget the table; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {_qualified(spark, name)}")
+    _forget_external(spark, _qualified(spark, name))
 
 
 def holds_parquet(spark: SparkSession, folder: str) -> bool:
@@ -54,7 +66,7 @@ def discover_tables(spark: SparkSession, root: str, schema: str, location: str)
         folder = f"{root.rstrip('/')}/{sub}"
         if not holds_parquet(spark, folder):
             continue
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.`{sub}`")
+        _forget_external(spark, f"{schema}.`{sub}`")
         spark.sql(f"CREATE TABLE {schema}.`{sub}` USING parquet LOCATION '{folder}'")
         names.append(sub)
     return names

@@ -140,6 +140,8 @@ def _lz4_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for key, body in zip(batch["key"], batch["body"]):
             try:
+                if not body:
+                    raise EOFError("empty body")
                 for _ in _lz4_chunks(body):
                     pass
             except Exception as exc:  # a broken frame is reported, not raised

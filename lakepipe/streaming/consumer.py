@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepipe import storage
 from lakepipe import storage
 from lakepipe.operators.offsets import (MARK_SCHEMA, accept_new, high_water_marks,
                                         merge_marks, offset_report)
@@ -54,5 +55,7 @@ def consume_batch(spark: SparkSession, messages: DataFrame, landing: str, marks_
                 f"{report_path}/run={run_id}")
     finally:
         accepted.unpersist()
-    landed = spark.read.parquet(f"{landing}/batch={stamp}/_run={run_id}")
+    # A run without new messages writes no folder.
+    folder = f"{landing}/batch={stamp}/_run={run_id}"
+    landed = spark.read.parquet(folder) if storage.exists(spark, folder) else rows.limit(0)
     return landed.select(*MESSAGE_KEY, "id", "name", "address", "amount")

@@ -78,5 +78,5 @@ def test_flow_source_summary(spark, data_dir):
     for ip, e in exp.items():
         g = got[ip]
         assert (g["flows"], g["bytes"]) == (e[1], e[3])
-        assert abs(g["destinations_estimate"] - e[2]) <= max(2, 0.08 * e[2])
+        assert g["destinations"] == e[2]
         assert (g["first_time"], g["last_time"]) == (e[4], e[5])
