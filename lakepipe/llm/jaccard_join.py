@@ -67,8 +67,11 @@ class Signatures:
         for low, high in self.bands(len(shingles)) if len(shingles) else ():
             different = max(self.most_different(2 * high), self.most_different(2 * high - 1))
             # One group of parts more than twice fits into the differences: some group has at most one.
-            groups = different // 2 + 1 if self.grouped and different else different + 1
             parts = 3 if self.grouped and different else 1
+            # Without groups, spare parts make similar sets agree in more than ``spare`` of them, so a
+            # set may leave out up to that many empty parts, which unrelated sets share too.
+            spare = 0 if parts == 3 or not different else different // 8 + 1
+            groups = different // 2 + 1 if parts == 3 else different + 1 + spare
             values = mix(shingles + np.uint64(low))
             place = (values % np.uint64(groups * parts)).astype(np.int64)
             order = np.argsort(place, kind="stable")
@@ -77,7 +80,9 @@ class Signatures:
             part_sums = (sums[ends[1:]] - sums[ends[:-1]]).reshape(groups, parts)
             label = np.arange(groups, dtype=np.uint64) * np.uint64(4) + np.uint64(low << 32)
             if parts == 1:
-                out.append(mix(part_sums[:, 0] + mix(label)))
+                filled = ends[1:] > ends[:-1]
+                signed = mix(part_sums[:, 0] + mix(label))
+                out.append(signed[filled] if len(filled) - filled.sum() <= spare else signed)
             else:
                 everything = part_sums.sum(axis=1)
                 out += [mix(everything - part_sums[:, left_out] + mix(label + np.uint64(left_out + 1)))
@@ -197,13 +202,13 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
               .where("signature IS NOT NULL").repartition("signature"))
     shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
     members = _written(signed.join(shared.where("pivot < top"), "signature")
-                       .select("signature", "set_key", "pivot").distinct()
-                       .join(classes.select("set_key", "n_shingles", "sketch"), "set_key"), "shared-signatures")
+                       .select("signature", "set_key", "pivot").distinct(), "shared-signatures")
+    sketched = classes.select("set_key", "n_shingles", "sketch")
 
     may_link = _may_be_similar(similarity, "m", "p")
     stars = (members.select("set_key", "pivot").where("set_key > pivot").distinct()
-             .join(classes, "set_key").alias("m")
-             .join(classes.alias("p"), (F.col("m.pivot") == F.col("p.set_key")) & may_link)
+             .join(sketched, "set_key").alias("m")
+             .join(sketched.alias("p"), (F.col("m.pivot") == F.col("p.set_key")) & may_link)
              .select(F.col("p.set_key").alias("a"), F.col("m.set_key").alias("b")))
     links = _verified(stars, classes, docs, width, similarity)
 
@@ -213,7 +218,10 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     # A pair from two components has a member outside the pivot's component.
     pivots = placed.where("set_key = pivot").select("signature", F.col("component").alias("main"))
     outside = placed.join(pivots, "signature").where("component != main")
-    rest = (outside.alias("m").join(placed.alias("p"), (F.col("m.signature") == F.col("p.signature"))
+    # Signatures whose sets are all in one component have nothing left to compare.
+    mixed = placed.join(outside.select("signature").distinct(), "signature", "left_semi")
+    outside, mixed = outside.join(sketched, "set_key"), mixed.join(sketched, "set_key")
+    rest = (outside.alias("m").join(mixed.alias("p"), (F.col("m.signature") == F.col("p.signature"))
                                     & (F.col("m.component") != F.col("p.component")) & may_link)
             .select(F.least("m.set_key", "p.set_key").alias("a"), F.greatest("m.set_key", "p.set_key").alias("b"))
             .distinct())
