@@ -91,23 +91,25 @@ class PrefixTable:
         self._vocabulary, self.data, self._last = vocabulary, b"", []
         self.append(data)
 
-    def _extend(self) -> None:
-        """Find the last token of the next prefix: the longest that may follow."""
-        find, may_adjoin = self._vocabulary.reachable.get, self._vocabulary.may_adjoin
-        data, last = self.data, self._last
-        end = len(last) + 1
-        for start in range(max(0, end - self._vocabulary.longest), end):
-            token = find(data[start:end])
-            if token is not None and (not start or may_adjoin(last[start - 1], token)):
-                last.append(token)
-                return
-        raise ValueError("the vocabulary lacks a single byte of the text")
+    def _extend(self, length: int) -> None:
+        """Find the last token of each further prefix up to ``length``: the one that may follow."""
+        tokens, may_adjoin = self._vocabulary.reachable, self._vocabulary.may_adjoin
+        data, last, longest = self.data, self._last, self._vocabulary.longest
+        for end in range(len(last) + 1, length + 1):
+            for start in range(max(0, end - longest), end):
+                piece = data[start:end]
+                if piece in tokens:
+                    token = tokens[piece]
+                    if not start or may_adjoin(last[start - 1], token):
+                        last.append(token)
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a single byte of the text")
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         self.data += data
-        for _ in data:
-            self._extend()
+        self._extend(len(self.data))
 
     def replace(self, start: int, end: int, data: bytes) -> None:
         """Put ``data`` in place of the bytes from ``start`` to ``end``."""
@@ -116,7 +118,7 @@ class PrefixTable:
         self._last = old[:start]
         same = 0
         while len(self._last) < len(self.data):
-            self._extend()
+            self._extend(len(self._last) + 1)
             at = len(self.data) - len(self._last)  # bytes still to come
             if at < tail:
                 same = same + 1 if self._last[-1] == old[len(old) - at - 1] else 0
