@@ -2,9 +2,9 @@
 
 Every prefix of a piece has exactly one correct encoding, and so one correct
 last token.  Storing that token for each prefix gives the encoding of the whole
-piece by walking back from its end.  Appending bytes only adds entries, and
-after an edit the table is recomputed just until it falls in step with the old
-one.
+piece by walking back from its end.  Only the prefixes that this walk asks for are
+looked at.  Appending bytes only adds entries, and after an edit the table is
+recomputed just until it falls in step with the old one.
 
 Two tokens may stand side by side if the merges that built them would not have
 joined across their border first.  An encoding is correct if all its
@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -41,6 +41,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class _Neighbours(dict):
+    """Whether merging leaves two tokens as neighbours, found out when first asked."""
+
+    def __init__(self, stay_apart: Callable[[int, int], bool]):
+        super().__init__()
+        self._stay_apart = stay_apart
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        known = self[pair] = self._stay_apart(*pair)
+        return known
+
+
 class Vocabulary:
     """Ranks with the last merge of every token that merging can reach."""
 
@@ -49,7 +61,7 @@ class Vocabulary:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int]] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.may_adjoin = _Neighbours(self._stay_apart)
         # In rank order, each token's halves are already known when its turn comes.
         self.reachable = {token: rank for token, rank in ranks.items() if len(token) == 1}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
@@ -58,14 +70,7 @@ class Vocabulary:
                 if len(parts) == 2:
                     self._halves[rank] = (parts[0], parts[1])
                     self.reachable[token] = rank
-        self._apart.clear()
-
-    def may_adjoin(self, left: int, right: int) -> bool:
-        """Whether merging leaves ``left`` and ``right`` as neighbours."""
-        known = self._apart.get((left, right))
-        if known is None:
-            known = self._apart[left, right] = self._stay_apart(left, right)
-        return known
+        self.may_adjoin.clear()
 
     def _stay_apart(self, left: int, right: int) -> bool:
         # Undo the two tokens' merges, latest first, watching the pair at the border.  A merge
@@ -85,51 +90,60 @@ class Vocabulary:
 
 
 class PrefixTable:
-    """A piece of text with the last token of each of its prefixes."""
+    """A piece of text with the last token of each prefix looked at so far."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self._vocabulary, self.data, self._last = vocabulary, b"", []
-        self.append(data)
-
-    def _extend(self, length: int) -> None:
-        """Find the last token of each further prefix up to ``length``: the one that may follow."""
-        tokens, may_adjoin = self._vocabulary.reachable, self._vocabulary.may_adjoin
-        data, last, longest = self.data, self._last, self._vocabulary.longest
-        for end in range(len(last) + 1, length + 1):
-            for start in range(max(0, end - longest), end):
-                piece = data[start:end]
-                if piece in tokens:
-                    token = tokens[piece]
-                    if not start or may_adjoin(last[start - 1], token):
-                        last.append(token)
-                        break
+        self._vocabulary, self.data = vocabulary, data
+        self._last: list[int | None] = [None] * (len(data) + 1)  # by length of the prefix
+
+    def _last_token(self, length: int) -> int:
+        """The last token of a prefix: the one that may follow the last token before it."""
+        last = self._last
+        if last[length] is not None:
+            return last[length]
+        token_of, may_adjoin = self._vocabulary.reachable.get, self._vocabulary.may_adjoin
+        data, longest = self.data, self._vocabulary.longest
+        open_prefixes = [(length, max(0, length - longest))]
+        while open_prefixes:
+            end, first = open_prefixes.pop()
+            for start in range(first, end):
+                token = token_of(data[start:end])
+                if token is None:
+                    continue
+                if start and last[start] is None:
+                    open_prefixes += (end, start), (start, max(0, start - longest))
+                    break
+                if not start or may_adjoin[last[start], token]:
+                    last[end] = token
+                    break
             else:
                 raise ValueError("the vocabulary lacks a single byte of the text")
+        return last[length]
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         self.data += data
-        self._extend(len(self.data))
+        self._last += [None] * len(data)
 
     def replace(self, start: int, end: int, data: bytes) -> None:
         """Put ``data`` in place of the bytes from ``start`` to ``end``."""
-        old, tail = self._last, len(self.data) - end
+        old = PrefixTable(self._vocabulary, self.data)
+        old._last = self._last
+        shift = len(data) - (end - start)
         self.data = self.data[:start] + data + self.data[end:]
-        self._last = old[:start]
+        self._last = old._last[:start + 1] + [None] * (len(self.data) - start)
         same = 0
-        while len(self._last) < len(self.data):
-            self._extend(len(self._last) + 1)
-            at = len(self.data) - len(self._last)  # bytes still to come
-            if at < tail:
-                same = same + 1 if self._last[-1] == old[len(old) - at - 1] else 0
-                if same >= self._vocabulary.longest:
-                    self._last += old[len(old) - at:]
+        for length in range(start + len(data) + 1, len(self.data) + 1):
+            same = same + 1 if self._last_token(length) == old._last_token(length - shift) else 0
+            if same >= self._vocabulary.longest:
+                self._last[length:] = old._last[length - shift:]
+                break
 
     def ids(self) -> list[int]:
         """The encoding of the whole piece."""
-        out, end = [], len(self._last)
+        out, end = [], len(self.data)
         while end:
-            out.append(self._last[end - 1])
+            out.append(self._last_token(end))
             end -= len(self._vocabulary.token_bytes[out[-1]])
         return out[::-1]
 
