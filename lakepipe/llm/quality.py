@@ -131,7 +131,7 @@ def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> Condition
 
     ranges = F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), range_of(name).alias("range"))
-        for name in edges if edges[name]]))
+        for name in edges]))
     counts = (rows.select(ranges.alias("r"), "bad").groupBy("r.feature", "r.range")
               .agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect())
     table: dict[str, dict[int, tuple[int, int]]] = {}
@@ -188,7 +188,9 @@ def learn_rules(labelled: DataFrame, features=FEATURES, *, max_rules: int = 8,
     steps = [i / ranges for i in range(1, ranges)]
     cuts = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), steps, 10000).alias(f)
                       for f in features]).first()
-    edges = {f: sorted(set(cuts[f] or [])) for f in features}
+    edges = {f: sorted(set(cuts[f])) for f in features if cuts[f]}
+    if not edges:
+        return []
     growing, pruning = rows.where("not pruning"), rows.where("pruning")
     rules: list[list[Condition]] = []
     while len(rules) < max_rules:

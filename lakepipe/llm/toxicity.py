@@ -56,17 +56,25 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """``doc_id, text, toxic`` of about ``most_rows`` labelled documents at most, none held out.
+
+    The draw is by id and cuts both tables before they are joined.
+    """
+    known = labels.where("toxic IS NOT NULL").where(~is_held_out(F.col("doc_id")))
+    share = min(1.0, most_rows / max(1, known.count()))
+    drawn = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)
+    return docs.select("doc_id", "text").where(drawn).join(
+        known.where(drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+
+
 def learn_stems(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_LEXICON_ROWS) -> list[str]:
     """Word beginnings that are much more frequent in toxic texts than in others.
 
     Counts the first letters of longer words in a sample of the labelled texts.  The
     result has at most ``MOST_STEMS`` entries, strongest first.
     """
-    known = labels.where("toxic IS NOT NULL").where(~is_held_out(F.col("doc_id")))
-    share = min(1.0, most_rows / max(1, known.count()))
-    drawn = F.pmod(F.xxhash64(F.lit("stems"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)
-    texts = docs.select("doc_id", "text").where(drawn).join(
-        known.where(drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    texts = _labelled_texts(docs, labels, most_rows)
     words = F.split(F.lower("text"), r"\P{L}+")
     stems = (texts.select("doc_id", "toxic", F.explode(F.filter(
         words, lambda word: F.length(word) >= STEM_LETTERS)).alias("word"))
@@ -86,15 +94,27 @@ def learn_stems(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_LEXICO
     return [row["stem"] for row in chosen.select("stem").collect()]
 
 
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that reads their shared beginnings once, longest match first."""
+    rests: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        rests.setdefault(word[:1], []).append(word[1:])
+    ends = "" in rests
+    branches = [letter + _one_of(rest) for letter, rest in rests.items() if letter]
+    if not branches:
+        return ""
+    return f"(?:{'|'.join(branches)}){'?' if ends else ''}" if ends or len(branches) > 1 else branches[0]
+
+
 def text_features(text: Column, stems: list[str]) -> list[Column]:
     """Feature columns of a whole text; a NULL text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    lowered, insult, person = F.lower(text), "|".join(INSULTS), "|".join(SECOND_PERSON)
-    begun = F.regexp_count(lowered, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems)})")) if stems else F.lit(0)
+    lowered, insult, person = F.lower(text), _one_of(INSULTS), _one_of(SECOND_PERSON)
+    begun = F.regexp_count(lowered, F.lit(rf"(?<!\p{{L}}){_one_of(stems)}")) if stems else F.lit(0)
     near = r"\P{L}+(?:\p{L}+\P{L}+){0,4}?"
-    count = F.regexp_count(lowered, F.lit(rf"(?<!\p{{L}})(?:{insult})(?!\p{{L}})"))
+    count = F.regexp_count(lowered, F.lit(rf"(?<!\p{{L}}){insult}(?!\p{{L}})"))
     aimed = F.regexp_count(lowered, F.lit(
-        rf"(?<!\p{{L}})(?:(?:{person}){near}(?:{insult})|(?:{insult}){near}(?:{person}))(?!\p{{L}})"))
+        rf"(?<!\p{{L}})(?:{person}{near}{insult}|{insult}{near}{person})(?!\p{{L}})"))
     words = F.greatest(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
     chars = F.greatest(F.length(text), F.lit(1))
     masked = F.regexp_count(text, F.lit(
@@ -167,7 +187,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
     stems = learn_stems(docs, labels)
-    model = fit_scorer(_written_features(docs, stems), labels)
+    fitting = _labelled_texts(docs, labels, MOST_FITTING_ROWS)
+    model = fit_scorer(_written_features(fitting, stems), labels)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                        *text_features(docs["text"], stems))
     return add_scores(rows, model).where("predicted = 0").select("document.*")
