@@ -48,6 +48,16 @@ def test_chat_errors_stay_in_rows(spark):
     assert all((a is None) != (b is None) for a, b in got.values())
 
 
+def test_calls_are_dealt_over_the_tasks_asked_for(spark):
+    df = frame(spark, ["hi"] * 60).coalesce(1)
+    policy = CallPolicy(partitions=6, retries=0)
+    replies = complete_chat(df, EchoFactory(), chat_messages(F.lit("sys"), F.col("text")), F.lit(True), policy=policy)
+    labels = score_sentiment(df, F.col("text"), None, policy)
+    for out in (replies, labels):
+        rows = out.groupBy(F.spark_partition_id()).count().collect()
+        assert sorted(r["count"] for r in rows) == [10] * 6
+
+
 def test_model_that_cannot_load(spark):
     out = complete_chat(frame(spark, ["hi"]), BrokenFactory(), chat_messages(F.lit(None).cast("string"), F.col("text")),
                         F.lit(True), policy=CallPolicy(retries=0))
