@@ -92,11 +92,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     Reasons, first that applies: ``not_json`` (NULL, invalid UTF-8, malformed
     or not an object), ``bad_field`` (a present, non-null field that decodes
     to NULL), ``too_long`` (name over 100 or address over 500 characters).
+    Replayed copies are identical, so only the few rejected rows are made distinct.
     """
-    distinct = messages.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "value")
     raw = raw_message_fields("value")
-    typed = decode_ingest(distinct.select(*MESSAGE_KEY, "value",
-                                          raw.alias("_raw")),
+    typed = decode_ingest(messages.select(*MESSAGE_KEY, "value", raw.alias("_raw")),
                           keep=[*MESSAGE_KEY, "value", "_raw"])
     r = F.col("_raw")
     not_json = (F.col("value").isNull() | ~F.is_valid_utf8("value") | r.isNull()
@@ -111,4 +110,4 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     flagged = typed.select(*MESSAGE_KEY, reason.alias("reason"),
                            F.col("value").cast("string").alias("raw"),
                            reason.isNotNull().alias("_bad"))
-    return keep_flagged(flagged, "_bad")
+    return keep_flagged(flagged, "_bad").dropDuplicates(MESSAGE_KEY)
