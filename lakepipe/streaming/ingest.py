@@ -16,6 +16,8 @@ instead of failing the batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,9 @@ INGEST_TABLE_DDL = ("CREATE TABLE IF NOT EXISTS {table} (id bigint, name varchar
 TABLE_TRIGGER = "30 seconds"
 CONSOLE_TRIGGER = "59 seconds"
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass
 class IngestTarget:
@@ -113,24 +118,18 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
                        trigger: str | None = TABLE_TRIGGER) -> StreamingQuery:
     """Stream with replay protection: each (topic, partition, offset) once.
 
-    Offsets rise per partition, so the state needed is one high-water mark
-    per topic partition rather than every key seen.  Each micro-batch drops
-    copies within itself, drops offsets at or below the saved marks, appends
-    the rest to ``table_path`` under a folder named by the batch id (a
-    replayed batch overwrites its own folder and nothing else), then saves
-    the merged marks under the same batch id.  The next batch reads only the
-    latest saved marks, so the state read per batch stays one row per
-    partition however long the stream runs.  Marks are saved after the
-    batch's data, so a crash can only replay a batch, never lose one.
+    Spark keeps the accepted keys as checkpointed streaming state, so messages
+    count whatever order their offsets arrive in, and a copy is dropped however
+    late it comes.  The state grows with the topic's keys and is therefore kept
+    on disk.  Each micro-batch is appended to ``table_path`` under a folder named
+    by the batch id (a replayed batch overwrites its own folder and nothing
+    else).  The largest offset per partition is saved to ``marks_path`` after
+    the data; it tells how far the table has come and rejects nothing.
     """
-    from lakepipe.operators.offsets import accept_new, merge_marks
+    from lakepipe.operators.offsets import merge_marks
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous_dir = _latest_marks_dir(spark, marks_path, below=batch_id)
-        previous = (spark.read.schema(MARK_SCHEMA).parquet(previous_dir)
-                    if previous_dir else None)
-        accepted = accept_new(batch, previous)
-        rows = decode_ingest(accepted, keep=MESSAGE_KEY)
+        rows = decode_ingest(batch, keep=MESSAGE_KEY)
         rows = rows.select(*MESSAGE_KEY, F.col("id").cast("bigint").alias("id"), "name",
                            "address", F.col("amount").cast("bigint").alias("amount"))
         out = f"{table_path}/batch={batch_id}"
@@ -139,13 +138,29 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
         # batch is neither cached nor decoded twice.
         marks = high_water_marks(spark.read.schema("topic string, partition int, offset bigint")
                                  .parquet(out))
-        if previous is not None:
-            marks = merge_marks(previous, marks)
+        previous_dir = _latest_marks_dir(spark, marks_path, below=batch_id)
+        if previous_dir:
+            marks = merge_marks(spark.read.schema(MARK_SCHEMA).parquet(previous_dir), marks)
         marks.coalesce(1).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
 
-    writer = (read_topic_stream(spark, source).writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    writer = (read_topic_stream(spark, source).dropDuplicates(MESSAGE_KEY)
+              .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    with _state_on_disk(spark):
+        return with_trigger(writer, trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of executor memory.
+
+    A stream copies the session's settings when it starts.
+    """
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
 
 
 def _latest_marks_dir(spark: SparkSession, marks_path: str, below: int) -> str | None:

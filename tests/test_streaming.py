@@ -53,6 +53,18 @@ def test_dedup_across_batches(spark, scratch):
     assert got == [(0, 1), (1, 2), (2, 3)]
 
 
+def test_dedup_keeps_first_deliveries_out_of_offset_order(spark, scratch):
+    source = TopicSource(path=f"{scratch}/topic/*", max_files_per_trigger=1)
+    write_topic(spark, f"{scratch}/topic/a", ['{"id":5}', '{"id":6}'], start=5)
+    for name in ("b", "c"):  # lower offsets later, then once more
+        write_topic(spark, f"{scratch}/topic/{name}", ['{"id":0}', '{"id":1}'])
+        q = start_dedup_ingest(spark, source, f"{scratch}/out", f"{scratch}/marks",
+                               f"{scratch}/checkpoint", trigger=None)
+        q.awaitTermination()
+    got = sorted((r["offset"], r["id"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(0, 0), (1, 1), (5, 5), (6, 6)]
+
+
 def test_running_kpi(spark, scratch):
     source = TopicSource(path=f"{scratch}/topic/*")
     write_topic(spark, f"{scratch}/topic/a", ['{"id":1,"amount":10}', '{"id":2}', "oops",
