@@ -217,7 +217,7 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 
 def ingest_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly records, total and largest amount of the ingested topic rows,
-    by message time, from a watermarked streaming aggregate."""
+    by message time, late rows included."""
     from lakepipe.streaming.ingest import read_windowed_kpi, start_windowed_kpi
     base = work_dir(spark, "hourly-kpi")
     query = start_windowed_kpi(spark, topic_source(data_dir), f"{base}/updates",

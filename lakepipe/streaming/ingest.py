@@ -210,47 +210,36 @@ def start_running_kpi(spark: SparkSession, source: TopicSource, out_path: str,
     return with_trigger(writer, trigger).start()
 
 
-# Messages arrive up to six hours after neighbouring ones; the watermark
-# keeps an hour's state open for seven hours of event time.
 KPI_WINDOW = "1 hour"
-KPI_LATENESS = "7 hours"
 
 
 def start_windowed_kpi(spark: SparkSession, source: TopicSource, out_path: str,
-                       checkpoint: str, window: str = KPI_WINDOW, lateness: str = KPI_LATENESS,
+                       checkpoint: str, window: str = KPI_WINDOW,
                        trigger: str | None = TABLE_TRIGGER) -> StreamingQuery:
     """Per event-time window: records, total and largest amount of ingested rows.
 
-    A streaming aggregate with a watermark: state is kept only for windows
-    that can still receive rows (at most ``lateness`` behind the newest
-    message), so it stays bounded however long the stream runs.  Rows within
-    ``lateness`` always count; later rows may be dropped.  Output
-    mode is update: every batch writes the windows it changed under its
-    batch id, and ``read_windowed_kpi`` keeps each window's latest values,
-    so windows are complete even when a bounded run stops before the
-    watermark passes them.
+    Every batch writes the counts, sums and maxima of its own rows under its
+    batch id (a replayed batch overwrites its own folder), and
+    ``read_windowed_kpi`` merges them.  The stream keeps no state and needs no
+    watermark, so a row counts however late it arrives.
     """
     rows = (to_ingest_rows(read_topic_stream(spark, source), keep=["timestamp"])
             .where(within_text_limits()))
-    totals = (rows.withWatermark("timestamp", lateness)
-              .groupBy(F.window("timestamp", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("records"), F.sum("amount").alias("total_amount"),
-                   F.max("amount").alias("max_amount")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "records", "total_amount", "max_amount")
+        (batch.groupBy(F.window("timestamp", window).alias("w"))
+         .agg(F.count(F.lit(1)).alias("records"), F.sum("amount").alias("total_amount"),
+              F.max("amount").alias("max_amount"))
+         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                 "records", "total_amount", "max_amount")
          .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
 def read_windowed_kpi(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest values of every window written by ``start_windowed_kpi``."""
-    updates = spark.read.parquet(out_path)
-    latest = F.max_by(F.struct("records", "total_amount", "max_amount"), "batch")
-    return (updates.groupBy("window_start", "window_end").agg(latest.alias("_v"))
-            .select("window_start", "window_end", "_v.records", "_v.total_amount",
-                    "_v.max_amount"))
+    """The values of every window, merged over the batches of ``start_windowed_kpi``."""
+    return (spark.read.parquet(out_path).groupBy("window_start", "window_end")
+            .agg(F.sum("records").alias("records"), F.sum("total_amount").alias("total_amount"),
+                 F.max("max_amount").alias("max_amount")))

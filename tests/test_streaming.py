@@ -75,7 +75,7 @@ def test_running_kpi(spark, scratch):
     assert (r["records"], r["total_amount"], r["max_amount"]) == (4, 400011, 400001)
 
 
-def test_windowed_kpi_merges_updates_and_bounds_lateness(spark, scratch):
+def test_windowed_kpi_merges_batches_and_counts_late_rows(spark, scratch):
     from lakepipe.sources.topics import TOPIC_SCHEMA
     from lakepipe.streaming.ingest import read_windowed_kpi, start_windowed_kpi
 
@@ -94,11 +94,8 @@ def test_windowed_kpi_merges_updates_and_bounds_lateness(spark, scratch):
     q.awaitTermination()
     got = {r["window_start"].hour: (r["records"], r["total_amount"], r["max_amount"])
            for r in read_windowed_kpi(spark, f"{scratch}/kpi").collect()}
-    # 14:30 is within the allowed lateness and must count; 05:00 is more
-    # than seven hours behind 20:00, which Spark may drop or still count
-    assert {h: v for h, v in got.items() if h != 5} == {10: (1, 1, 1), 14: (1, 4, 4),
-                                                         20: (2, 18, 16)}
-    assert got.get(5) in (None, (1, 8, 8))
+    # 05:00 arrives a batch after 20:00 and still counts
+    assert got == {5: (1, 8, 8), 10: (1, 1, 1), 14: (1, 4, 4), 20: (2, 18, 16)}
 
 
 def test_dedup_batch_of_only_replays(spark, scratch):
