@@ -3,7 +3,8 @@
 A source's target divided by its size says how often each of its words should
 appear.  The whole part of that ratio gives every document certain copies.  For
 the rest, documents are ranked by random odds divided by inclusion odds and
-taken in that order until the source's remaining words are used up.
+taken in that order until the source's remaining words are used up.  One more may go
+beyond them if that brings the source nearer to its target.
 
 The random numbers come from hashes of the rows, so reruns agree.  A source's
 rows are never gathered in one task: counts per rank range find the range in which
@@ -90,6 +91,18 @@ def _fill(rows: DataFrame) -> DataFrame:
             .drop("left", "range", "words", "end", "hit"))
 
 
+def _cross(rows: DataFrame) -> DataFrame:
+    """Take one more document of each source, the first that brings it nearer to its target."""
+    left = rows.groupBy(F.col("source").alias("of")).agg(
+        (F.first("gap") - F.sum(F.col("extra") * F.col("size"))).alias("left"))
+    nearer = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left"))
+    first = (rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where(nearer)
+             .groupBy("of").agg(F.min(F.struct("rank", "size", "row_key")).alias("first"))
+             .select(F.col("first.row_key").alias("row_key"), F.lit(1).alias("more")))
+    return (rows.join(first, "row_key", "left")
+            .withColumn("extra", F.col("extra") + F.coalesce("more", F.lit(0))).drop("more"))
+
+
 def _written(frame: DataFrame, name: str) -> DataFrame:
     path = work_dir(frame.sparkSession, name)
     frame.write.parquet(path)
@@ -117,7 +130,7 @@ def count_copies(sized: DataFrame, weights: Sequence[int] = WEIGHTS,
             .withColumn("extra", F.lit(0)).drop("ratio"))
     for _ in range(TURNS):
         rows = _written(_fill(rows), "mixing")
-    return rows.withColumn("copies", F.col("whole") + F.col("extra")).drop("whole", "extra", "gap", "rank")
+    return _cross(rows).withColumn("copies", F.col("whole") + F.col("extra")).drop("whole", "extra", "gap", "rank")
 
 
 def _sized(docs: DataFrame, *carry) -> DataFrame:
