@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakepipe.llm import (byte_bpe, exact_dedup, jaccard_join, licences, mixing, page_text, quality,
-                          token_counts, toxicity, warc)
+                          repeated_passages, token_counts, toxicity, warc)
 from lakepipe.session import read_table
 
 
@@ -73,3 +73,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page."""
     return page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    return repeated_passages.removal_digests(read_table(spark, data_dir, "documents"))
