@@ -39,6 +39,31 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# An object without a '}' before its last character cannot be followed by more text.
+_FLAT_OBJECT = r"^[^}]*\}[ \t\r\n]*$"
+
+# White space, punctuation, words and whole strings up to a number, then the number.
+_NEXT_NUMBER = r'''\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
+
+
+def message_text(value) -> Column:
+    """Bytes that are UTF-8 and hold one JSON value and nothing after it, as text; others give NULL.
+
+    Spark's parsers stop after the first value.  Text behind it breaks either a list or an
+    object that is built around it; messages with one closing brace at their end skip that test.
+    """
+    text = F.when(F.is_valid_utf8(_col(value)), _col(value).cast("string"))
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(text.rlike(_FLAT_OBJECT), text).when(alone, text)
+
+
+def number_as_written(text, name: str) -> Column:
+    """The number at field ``name`` exactly as the message spells it (parsers would turn 1.50 into 1.5)."""
+    quoted = F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"')
+    return F.from_json(quoted, f"`{name}` string", STRICT_JSON)[name]
+
+
 def decode_message(value, wide: bool = False) -> Column:
     """Parse a message value (bytes or text) into the ingest struct.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.functions.json import raw_message_fields
+from lakepipe.functions.json import message_text, raw_message_fields
 from lakepipe.operators.rows import keep_flagged
 from lakepipe.sources.topics import (ADDRESS_MAX_CHARS, MESSAGE_KEY,
                                      NAME_MAX_CHARS, decode_ingest)
@@ -89,17 +89,16 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, reason, raw)`` for messages the table cannot hold.
 
-    Reasons, first that applies: ``not_json`` (NULL, invalid UTF-8, malformed
-    or not an object), ``bad_field`` (a present, non-null field that decodes
+    Reasons, first that applies: ``not_json`` (NULL, invalid UTF-8, malformed,
+    followed by other text, or not an object), ``bad_field`` (a present, non-null field that decodes
     to NULL), ``too_long`` (name over 100 or address over 500 characters).
     Replayed copies are identical, so only the few rejected rows are made distinct.
     """
-    raw = raw_message_fields("value")
+    raw = raw_message_fields(message_text("value"))
     typed = decode_ingest(messages.select(*MESSAGE_KEY, "value", raw.alias("_raw")),
                           keep=[*MESSAGE_KEY, "value", "_raw"])
     r = F.col("_raw")
-    not_json = (F.col("value").isNull() | ~F.is_valid_utf8("value") | r.isNull()
-                | r["_corrupt"].isNotNull())
+    not_json = r.isNull() | r["_corrupt"].isNotNull()
     bad_field = F.lit(False)
     for name in ("id", "name", "address", "amount"):
         bad_field = bad_field | (r[name].isNotNull() & F.col(name).isNull())

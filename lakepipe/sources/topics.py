@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakepipe.functions.json import decode_message, encode_record
+from lakepipe.functions.json import decode_message, encode_record, message_text, number_as_written
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -116,22 +116,25 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 
 def decode_ingest(messages: DataFrame, keep: list[str] | tuple = (),
                   wide: bool = False) -> DataFrame:
-    """``keep`` columns plus ``id, name, address, amount`` decoded from ``value``."""
-    parsed = messages.select(*keep, F.col("value").cast("string").alias("_text"))
+    """``keep`` columns plus ``id, name, address, amount`` decoded from ``value``.
+
+    A value that is NULL, not UTF-8 or not exactly one JSON object gives four NULLs.
+    """
+    parsed = messages.select(*keep, message_text("value").alias("_text"))
     parsed = parsed.select(*keep, "_text", decode_message(F.col("_text"), wide).alias("_m"))
     return parsed.select(*keep, "_m.id", text_field("_m.name", "_text", "name").alias("name"),
                          text_field("_m.address", "_text", "address").alias("address"),
                          "_m.amount")
 
 
-# A text field read from JSON that looks like an object, array or boolean
+# A text field read from JSON that looks like an object, array, boolean or number
 # is checked against the message's own JSON types (rarely needed, so the
 # extra parse only runs for such values).
-_NOT_TEXT_LOOK = r"^(\{|\[|true$|false$)"
+_NOT_TEXT_LOOK = r"^(\{|\[|true$|false$|-?[0-9][0-9.eE+\-]*$)"
 
 
 def text_field(decoded: str, text: str, name: str):
-    """The decoded text field, NULL when the JSON value is not a string or number.
+    """The decoded text field: a string as it is, a number as the message spells it, else NULL.
 
     ``from_json`` renders an object, array or boolean given for a string
     field as its JSON text; the decode rule treats those as mismatched.  The
@@ -141,9 +144,9 @@ def text_field(decoded: str, text: str, name: str):
     value = F.col(decoded)
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(text)),
                                                  f"$.{name}", "variant"))
-    text_or_number = (kind.isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE",
-                                "FLOAT") | kind.startswith("DECIMAL"))
-    return F.when(value.rlike(_NOT_TEXT_LOOK), F.when(text_or_number, value)).otherwise(value)
+    number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    checked = F.when(kind == "STRING", value).when(number, number_as_written(text, name))
+    return F.when(value.rlike(_NOT_TEXT_LOOK), checked).otherwise(value)
 
 
 def within_text_limits(name="name", address="address"):

@@ -93,3 +93,21 @@ def test_starting_offsets_after_marks(spark):
                                   "topic string, partition int, mark bigint")
     assert json.loads(starting_offsets_json(marks, {"t": 3})) == {
         "t": {"0": 42, "1": -2, "2": 10}, "u": {"0": 1}}
+
+
+def test_only_one_whole_utf8_object_is_decoded(spark):
+    values = [b'{"id":1,"name":"a"} x', b'{"id":2}{"id":3}', b'{"id":4},"w":2', b'{"id":5} , {"id":6}',
+              b'{"id":7,"name":"a\xff\xfeb"}', b'{"id":8,"o":{"p":"}"}}  \n', b'{"id":9}\n', b'{"id":10,"name":"}"}']
+    rows = [(None, v, "t", 0, i, T0, 0) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    assert [r["id"] for r in decode_ingest(msgs).collect()] == [None] * 5 + [8, 9, 10]
+    rejected = {r["offset"]: r["reason"] for r in rejected_messages(msgs).collect()}
+    assert rejected == dict.fromkeys(range(5), "not_json")
+
+
+def test_numbers_given_as_text_keep_their_spelling(spark):
+    long_text = "q" * 30000 + '\\" 5 \\\\'
+    msgs = topic(spark, ['{"x":[1,-2.0],"name":1.50,"address":1E5}', '{"name":"1.50","address":-0.10,"id":3}',
+                         f'{{"z":"{long_text}","name":12.000}}'])
+    assert [tuple(r)[:3] for r in decode_ingest(msgs).collect()] == [
+        (None, "1.50", "1E5"), (3, "1.50", "-0.10"), (None, "12.000", None)]
