@@ -6,23 +6,30 @@ folder topic: the same code path that a Kafka topic takes after the reader.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.operators.offsets import latest_messages, offset_report, rejected_messages
 from lakepipe.session import read_table, work_dir
 from lakepipe.sources.topics import TopicSource, decode_ingest, read_topic_stream
+from lakepipe.streaming.catalog_sink import fill_table
 from lakepipe.streaming.consumer import consume_batch
-from lakepipe.streaming.ingest import (IngestTarget, with_trigger, run_ingest_to_end,
-                                       start_dedup_ingest, start_running_kpi)
+from lakepipe.streaming.ingest import (CONSOLE_TRIGGER, TABLE_TRIGGER, IngestTarget, drain, with_trigger,
+                                       start_dedup_ingest, start_ingest, start_running_kpi)
+from lakepipe.streaming.replay_window import start_replay_window_ingest
+from lakepipe.tables.versioned import VersionedTable
 
 TOPIC_TABLE = "topic_messages"
+# What a broker with many partitions delivered over several reading sessions, all its topics together.
+BROKER_TABLE = "broker_feed"
 HIGH_VALUE_BOUND = 400000
 
 
-def topic_source(data_dir: str) -> TopicSource:
-    """The topic table of a data folder as a folder topic, be it one file or a folder of files."""
-    return TopicSource(path=f"{data_dir.rstrip('/')}/{TOPIC_TABLE}.parquet*")
+def topic_source(data_dir: str, table: str = TOPIC_TABLE) -> TopicSource:
+    """A topic table of a data folder as a folder topic, be it one file or a folder of files."""
+    return TopicSource(path=f"{data_dir.rstrip('/')}/{table}.parquet*")
 
 
 def new_ingest_target(spark: SparkSession, name: str = "ingest") -> IngestTarget:
@@ -33,7 +40,9 @@ def new_ingest_target(spark: SparkSession, name: str = "ingest") -> IngestTarget
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from the earliest offset into the versioned ingest table."""
-    return run_ingest_to_end(spark, topic_source(data_dir), new_ingest_target(spark))
+    target = new_ingest_target(spark)
+    drain(lambda trigger: start_ingest(spark, topic_source(data_dir), target, trigger), TABLE_TRIGGER)
+    return VersionedTable(spark, target.table).read()
 
 
 def high_value(rows: DataFrame, bound: int = HIGH_VALUE_BOUND) -> DataFrame:
@@ -88,28 +97,41 @@ def stream_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each decoded micro-batch; the shown rows are kept for inspection.
 
-    Each batch is printed (first rows) and appended to a preview folder;
-    nothing is written to the ingest table.
+    Each batch is written to its own preview folder and printed from there, row by
+    row; nothing is written to the ingest table.
     """
     base = work_dir(spark, "preview")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        import sys
-        # Console-style display of the batch's first rows (on stderr), then
-        # the batch is kept, overwriting its own folder if it is replayed.
-        sys.stderr.write(f"-- batch {batch_id}\n{batch._jdf.showString(20, 0, False)}\n")
-        batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
+        # A batch that runs again replaces its own folder.
+        shown = f"{base}/rows/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(shown)
+        print(f"-- batch {batch_id}", file=sys.stderr)
+        for row in spark.read.parquet(shown).toLocalIterator():
+            print(*row, sep=" | ", file=sys.stderr)
 
     decoded = decode_ingest(read_topic_stream(spark, topic_source(data_dir)))
     writer = (decoded.writeStream.foreachBatch(show).outputMode("append")
               .option("checkpointLocation", f"{base}/checkpoint"))
-    query = with_trigger(writer, None).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    drain(lambda trigger: with_trigger(writer, trigger).start(), CONSOLE_TRIGGER)
     return spark.read.parquet(f"{base}/rows").select("id", "name", "address", "amount")
 
 
+def topic_replay_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the broker's topics with replay protection and a state of 20 offsets a partition."""
+    base = work_dir(spark, "replay-window")
+    start_replay_window_ingest(spark, topic_source(data_dir, BROKER_TABLE), f"{base}/table", f"{base}/state",
+                               f"{base}/checkpoint", trigger=None).awaitTermination()
+    return spark.read.parquet(f"{base}/table").drop("batch")
+
+
+def stream_ingest_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the broker's topics into a new catalog table and read it by its name."""
+    base = work_dir(spark, "branch_ledger")
+    table = base.rsplit("/", 1)[-1].replace("-", "_")
+    return fill_table(spark, topic_source(data_dir, BROKER_TABLE), table, f"{base}/rejected", f"{base}/checkpoint")
+
+
 def running_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count, total and largest amount of the ingested rows, kept current."""
     base = work_dir(spark, "kpi")
@@ -128,7 +150,7 @@ def running_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 # JSON integers within the range of the target width; name and address as
 # JSON text, or a JSON number's text.
 
-def decoded_messages_sql(bits: int = 32) -> str:
+def decoded_messages_sql(bits: int = 32, table: str = TOPIC_TABLE) -> str:
     lo, hi = (-2 ** 31, 2 ** 31 - 1) if bits == 32 else (-2 ** 63, 2 ** 63 - 1)
     int_type = "INTEGER" if bits == 32 else "BIGINT"
 
@@ -144,7 +166,7 @@ def decoded_messages_sql(bits: int = 32) -> str:
     return f"""
 WITH src AS (
   SELECT topic, "partition", "offset", "timestamp" AS ts, value, try(decode(value)) AS txt
-  FROM topic_messages
+  FROM {table}
 ), m AS (
   SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt)
                       AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j
@@ -157,11 +179,15 @@ WITH src AS (
 )"""
 
 
-INGEST_ROWS_SQL = decoded_messages_sql() + """
+_FITTING_ROWS = """
 SELECT CAST(id AS BIGINT) AS id, name, address, CAST(amount AS BIGINT) AS amount
 FROM decoded
 WHERE coalesce(length(name) <= 100, true) AND coalesce(length(address) <= 500, true)"""
 
+INGEST_ROWS_SQL = decoded_messages_sql() + _FITTING_ROWS
+
+BROKER_ROWS_SQL = decoded_messages_sql(table=BROKER_TABLE) + _FITTING_ROWS
+
 HIGH_VALUE_RECORDS_SQL = f"SELECT * FROM ({INGEST_ROWS_SQL}) WHERE amount > 400000"
 
 DECODE_PREVIEW_SQL = decoded_messages_sql() + """
@@ -170,11 +196,15 @@ SELECT id, name, address, amount FROM decoded"""
 RUNNING_KPI_SQL = f"""SELECT count(*) AS records, CAST(sum(amount) AS BIGINT) AS total_amount,
        max(amount) AS max_amount FROM ({INGEST_ROWS_SQL})"""
 
-DEDUP_MESSAGES_SQL = decoded_messages_sql() + """
+_DISTINCT_MESSAGES = """
 SELECT DISTINCT topic, "partition", "offset", CAST(id AS BIGINT) AS id, name, address,
        CAST(amount AS BIGINT) AS amount
 FROM decoded"""
 
+DEDUP_MESSAGES_SQL = decoded_messages_sql() + _DISTINCT_MESSAGES
+
+BROKER_MESSAGES_SQL = decoded_messages_sql(table=BROKER_TABLE) + _DISTINCT_MESSAGES
+
 LANDED_MESSAGES_SQL = decoded_messages_sql(64) + """
 SELECT DISTINCT topic, "partition", "offset", id, name, address, amount FROM decoded"""
 

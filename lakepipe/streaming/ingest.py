@@ -16,7 +16,8 @@ instead of failing the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -104,6 +105,21 @@ def start_ingest(spark: SparkSession, source: TopicSource, target: IngestTarget,
     return with_trigger(writer, trigger).start()
 
 
+def drain(start: Callable[[str | None], StreamingQuery], trigger: str) -> None:
+    """Take in everything that a stream's source holds now, then stop.
+
+    ``start`` starts the stream with the trigger it is given.  The first batch runs under the stream's
+    own ``trigger``; a second run goes on from the checkpoint without waiting for the clock.
+    """
+    first = start(trigger)
+    while first.isActive and not first.status["message"].startswith("Waiting for"):
+        time.sleep(0.02)
+    first.stop()
+    if first.exception():
+        raise first.exception()
+    start(None).awaitTermination()
+
+
 def run_ingest_to_end(spark: SparkSession, source: TopicSource, target: IngestTarget) -> DataFrame:
     """Drain the topic into the table and return the table's current rows."""
     query = start_ingest(spark, source, target, trigger=None)
@@ -138,7 +154,7 @@ def start_dedup_ingest(spark: SparkSession, source: TopicSource, table_path: str
         # batch is neither cached nor decoded twice.
         marks = high_water_marks(spark.read.schema("topic string, partition int, offset bigint")
                                  .parquet(out))
-        previous_dir = _latest_marks_dir(spark, marks_path, below=batch_id)
+        previous_dir = latest_batch_dir(spark, marks_path, below=batch_id)
         if previous_dir:
             marks = merge_marks(spark.read.schema(MARK_SCHEMA).parquet(previous_dir), marks)
         marks.coalesce(1).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
@@ -163,8 +179,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(STATE_STORE_KEY, before)
 
 
-def _latest_marks_dir(spark: SparkSession, marks_path: str, below: int) -> str | None:
-    """Folder of the newest completed marks written before batch ``below``."""
+def latest_batch_dir(spark: SparkSession, marks_path: str, below: int) -> str | None:
+    """Folder of the newest complete output under ``marks_path`` written before batch ``below``."""
     from lakepipe import storage
     done = []
     for name in storage.list_names(spark, marks_path, dirs_only=True):

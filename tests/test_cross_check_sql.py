@@ -19,6 +19,8 @@ CASES = [
     (ingest.running_kpi, ingest.RUNNING_KPI_SQL),
     (ingest.ingest_hourly_kpi, ingest.HOURLY_KPI_SQL),
     (ingest.stream_ingest_dedup, ingest.DEDUP_MESSAGES_SQL),
+    (ingest.topic_replay_window, ingest.BROKER_MESSAGES_SQL),
+    (ingest.stream_ingest_kafka, ingest.BROKER_ROWS_SQL),
     (ingest.topic_batch_landing, ingest.LANDED_MESSAGES_SQL),
     (ingest.latest_record, ingest.LATEST_RECORD_SQL),
     (ingest.offset_high_water, ingest.OFFSET_REPORT_SQL),

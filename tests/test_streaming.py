@@ -2,9 +2,13 @@
 
 from datetime import datetime, timezone
 
+import pytest
+
 from lakepipe.sources.topics import TOPIC_SCHEMA, TopicSource
-from lakepipe.streaming.ingest import (IngestTarget, run_ingest_to_end, start_dedup_ingest,
+from lakepipe.streaming.catalog_sink import fill_table
+from lakepipe.streaming.ingest import (IngestTarget, latest_batch_dir, run_ingest_to_end, start_dedup_ingest,
                                        start_running_kpi)
+from lakepipe.streaming.replay_window import start_replay_window_ingest
 from lakepipe.tables import VersionedTable
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -108,3 +112,45 @@ def test_dedup_batch_of_only_replays(spark, scratch):
     q.awaitTermination()
     got = sorted((r["offset"], r["id"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(0, 1), (1, 2), (2, 3)]
+
+
+def offsets_topic(spark, folder, runs):
+    """One file per run of ``(partition, offsets)``, to be read one a batch; ids tell the offsets."""
+    for i, (partition, offsets) in enumerate(runs):
+        rows = [(None, b'{"id":%d}' % o, "t", partition, o, T0, 0) for o in offsets]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{folder}/{i:02}")
+
+
+@pytest.mark.parametrize("retained", [1, 5, 1000])
+def test_replay_window_stores_each_message_once(spark, scratch, retained):
+    runs = [(0, range(50, 90)), (0, range(80, 95)), (1, [7, 7, 3]), (0, range(10, 60)), (0, range(5, 20)),
+            (1, [3, 4, 8]), (0, [94, 200, 51, 199])]
+    source = TopicSource(path=f"{scratch}/topic/*", max_files_per_trigger=1)
+
+    def take_in():
+        start_replay_window_ingest(spark, source, f"{scratch}/table", f"{scratch}/state", f"{scratch}/checkpoint",
+                                   retained, trigger=None).awaitTermination()
+        return sorted((r["partition"], r["offset"], r["id"]) for r in spark.read.parquet(f"{scratch}/table").collect())
+
+    offsets_topic(spark, f"{scratch}/topic", runs[:4])
+    take_in()
+    offsets_topic(spark, f"{scratch}/topic/later", runs[4:])
+    source.path = f"{scratch}/topic/{{0*,later/*}}"  # goes on from the same checkpoint
+    assert take_in() == sorted({(p, o, o) for p, offsets in runs for o in offsets})
+    last = latest_batch_dir(spark, f"{scratch}/state", below=10**6)
+    assert max(len(r["recent"]) for r in spark.read.parquet(last).collect()) <= retained
+
+
+def test_catalog_table_grows_without_repeats(spark, scratch):
+    source = TopicSource(path=f"{scratch}/topic/*")
+    write_topic(spark, f"{scratch}/topic/a", ['{"id":1}', "oops", '{"name":"%s"}' % ("x" * 101)])
+
+    def ids():
+        rows = fill_table(spark, source, "growing_ledger", f"{scratch}/rejected", f"{scratch}/checkpoint").collect()
+        return sorted(r["id"] or 0 for r in rows)
+
+    assert ids() == [0, 1]
+    write_topic(spark, f"{scratch}/topic/b", ['{"id":2}'], start=3)
+    assert ids() == [0, 1, 2]
+    assert ids() == [0, 1, 2]
+    assert [r["name"] for r in spark.read.parquet(f"{scratch}/rejected").collect()] == ["x" * 101]
