@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakepipe.session import read_table, work_dir
 from lakepipe.sources.flow_csv import FLOW_NAMES, parse_flow_lines
+from lakepipe.sources.object_load import load_objects
 from lakepipe.sources.objects import (csv_objects_inferred, inventory,
                                       lz4_object_lines, object_keys,
                                       text_objects, tree_ingest)
@@ -77,6 +78,14 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_objects_inferred(spread_objects(spark, data_dir), "markets", ".csv")
 
 
+def object_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store loaded into a new catalog schema; tells what became of every object."""
+    location = work_dir(spark, "object_store")
+    schema = location.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{location}'")
+    return load_objects(objects(spark, data_dir), schema)
+
+
 # ---------------------------------------------------------------------------
 # Cross-check SQL (DuckDB) for the object-store jobs.
 FILE_INVENTORY_SQL = ("SELECT bucket, key, size, last_modified AT TIME ZONE 'UTC' AS last_modified "

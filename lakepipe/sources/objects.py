@@ -1,14 +1,15 @@
 """Object stores as DataFrames.
 
 An object collection is a DataFrame ``(bucket, key, size, last_modified,
-body)``.  ``read_object_store`` builds it from files under a root folder with
-Spark's ``binaryFile`` source (first folder level = bucket); tables that
-already hold objects in this shape are used as they are.  Listing selects no
-body, so Spark never reads object contents to list them.
+body)``.  ``read_object_store`` builds it from the files under a root folder
+(first folder level = bucket); tables that already hold objects in this shape
+are used as they are.  Listing selects no body, so Spark never reads object
+contents to list them.
 """
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import pandas as pd
@@ -16,34 +17,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakepipe import storage
 from lakepipe.functions.text import prefixed_key, unpacked_key
 
 OBJECT_COLUMNS = ["bucket", "key", "size", "last_modified", "body"]
 
 
-def read_object_store(spark: SparkSession, root: str, ignore_corrupt: bool = True) -> DataFrame:
-    """Objects under ``root`` (every file, any depth) as an object collection.
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    """``(name, size, last_modified, body)`` of every file under ``root``, named by its path from there.
 
-    Spark lists the files (in parallel for large trees) and reads bodies only
-    when ``body`` is selected.  ``binaryFile`` skips empty files and names
-    starting with '_' or '.', which Hadoop treats as hidden, so such objects
-    are absent here; collections that must include them are read from a
-    table of objects instead.  Keys keep spaces and Unicode as they are.
+    Spark's file readers skip empty files and names that start with '_' or '.', so files are listed
+    first, which reads no contents.  An empty file has an empty body; the body of a file that Spark
+    does not or cannot read is NULL.
     """
-    root = root.rstrip("/")
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-          .option("ignoreCorruptFiles", ignore_corrupt).load(root))
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + _escape(root.split(":", 1)[-1]) + r"/(.*)$", 1)
-    return df.select(F.regexp_extract(rel, r"^([^/]*)/", 1).alias("bucket"),
-                     F.regexp_extract(rel, r"^[^/]*/(.*)$", 1).alias("key"),
-                     F.col("length").alias("size"),
-                     F.col("modificationTime").alias("last_modified"),
-                     F.col("content").alias("body"))
-
-
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    listed = spark.createDataFrame(
+        [(path, size, modified) for path, size, modified in storage.list_files(spark, root)],
+        "path string, size bigint, modified double")
+    contents = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                .option("ignoreCorruptFiles", True).load(root).select("path", "content"))
+    inside = r"^.*?" + re.escape(root.rstrip("/").split(":", 1)[-1]) + r"/(.*)$"
+    return listed.join(contents, "path", "left").select(
+        F.regexp_extract("path", inside, 1).alias("name"), "size", F.timestamp_seconds("modified").alias("last_modified"),
+        F.when(F.col("size") == 0, F.lit(b"")).otherwise(F.col("content")).alias("body"))
+
+
+def read_object_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as an object; the first folder level is the bucket.
+
+    Bodies are read only when ``body`` is selected, and are NULL where a file does not load.  Keys keep
+    spaces and Unicode as they are.
+    """
+    return _files(spark, root).select(
+        F.regexp_extract("name", r"^([^/]*)/", 1).alias("bucket"), F.regexp_replace("name", r"^[^/]*/", "").alias("key"),
+        "size", "last_modified", "body")
 
 
 def inventory(objects: DataFrame) -> DataFrame:
@@ -79,24 +85,8 @@ def tree_ingest(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
 
 
 def tree_ingest_files(spark: SparkSession, root: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """A directory tree on storage as ``(key, size, content)`` under ``prefix``.
-
-    Files that cannot be read are skipped by the reader and reported: the
-    listing (which reads no content) is compared with the loaded files, so
-    ``failed`` holds ``(key, size)`` of every listed file that did not load.
-    """
-    root = root.rstrip("/")
-    base = r"^.*?" + _escape(root.split(":", 1)[-1]) + r"/(.*)$"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-               .select("path", "length"))
-    loaded = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-              .option("ignoreCorruptFiles", True).load(root).select("path", "length", "content"))
-    rel = F.regexp_extract(F.col("path"), base, 1)
-    objects_ = loaded.select(prefixed_key(prefix, rel).alias("key"),
-                             F.col("length").alias("size"), F.col("content"))
-    failed = (listing.join(loaded.select("path"), "path", "left_anti")
-              .select(prefixed_key(prefix, rel).alias("key"), F.col("length").alias("size")))
-    return objects_, failed
+    """A directory tree on storage as ``(key, size, content)`` under ``prefix``, and the files that did not load."""
+    return tree_ingest(_files(spark, root).select(F.lit("").alias("bucket"), F.col("name").alias("key"), "body"), prefix)
 
 
 def object_keys(objects: DataFrame, prefix: str) -> DataFrame:
@@ -117,7 +107,7 @@ LINES_PER_BATCH = 65536
 READ_CHUNK_BYTES = 1 << 20
 
 
-def _lz4_chunks(body: bytes):
+def lz4_chunks(body: bytes):
     import pyarrow as pa
     stream = pa.CompressedInputStream(pa.BufferReader(body), "lz4")
     while True:
@@ -142,7 +132,7 @@ def _lz4_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 if not body:
                     raise EOFError("empty body")
-                for _ in _lz4_chunks(body):
+                for _ in lz4_chunks(body):
                     pass
             except Exception as exc:  # a broken frame is reported, not raised
                 yield pd.DataFrame([{"object_key": key, "line_no": None, "line": None,
@@ -152,7 +142,7 @@ def _lz4_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lines: list[tuple] = []
             rest = ""
             number = 0
-            for chunk in _lz4_chunks(body):
+            for chunk in lz4_chunks(body):
                 parts = (rest + decoder.decode(chunk)).split("\n")
                 rest = parts.pop()
                 for line in parts:
@@ -179,28 +169,29 @@ def lz4_object_lines(objects: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- CSV with inference
 def csv_objects_inferred(objects: DataFrame, bucket: str, suffix: str = ".csv") -> DataFrame:
-    """CSV objects with a header line, types inferred from all values.
+    """CSV objects with a header line, types inferred from all values."""
+    files = (objects.where((F.col("bucket") == bucket) & F.col("key").endswith(suffix))
+             .select(F.split(F.decode("body", "UTF-8"), r"\r?\n", -1).alias("_lines")))
+    lines = files.select(F.col("_lines")[0].alias("header"), F.posexplode("_lines").alias("pos", "line"))
+    return typed_cells(lines.where((F.col("pos") == 0) | (F.trim("line") != ""))
+                       .select("header", F.when(F.col("pos") > 0, F.col("line")).alias("line")))
+
+
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """CSV lines (``header, line``) as columns named by the headers; a NULL line only tells of its header.
 
-    Each object's first line names its columns; its data lines bind to those
-    names (the header travels with its own lines, so no join is needed).  A
+    The header travels with its own lines, so no join is needed.  A
     first pass finds, per column, the narrowest of int, bigint and double
     that holds every non-empty value (else string), as Spark's CSV inference
     does; the second pass casts.  Empty fields are NULL.
     """
-    files = (objects.where((F.col("bucket") == bucket) & F.col("key").endswith(suffix))
-             .select(F.split(F.decode("body", "UTF-8"), r"\r?\n", -1).alias("_lines")))
-    with_header = files.select(F.split(F.col("_lines")[0], ",", -1).alias("names"),
-                               F.posexplode("_lines").alias("pos", "line"))
-    data = with_header.where((F.col("pos") > 0) & (F.trim("line") != ""))
-    cells = data.select(F.map_from_arrays(
-        "names", F.slice(F.concat(F.split("line", ",", -1),
-                                  F.array_repeat(F.lit(None).cast("string"), F.size("names"))),
-                         1, F.size("names"))).alias("cells"))
     names: list[str] = []
-    for row in files.select(F.split(F.col("_lines")[0], ",", -1).alias("n")).distinct().collect():
-        for n in row["n"]:
-            if n not in names:
-                names.append(n)
+    for row in lines.where(F.length("header") > 0).select("header").distinct().sort("header").collect():
+        names += [name for name in row["header"].split(",") if name not in names]
+    header = F.split("header", ",", -1)
+    cells = lines.where("line IS NOT NULL").select(F.map_from_arrays(
+        header, F.slice(F.concat(F.split("line", ",", -1), F.array_repeat(F.lit(None).cast("string"), F.size(header))),
+                        1, F.size(header))).alias("cells"))
     raw = cells.select(*[F.nullif(F.col("cells")[n], F.lit("")).alias(n) for n in names])
     checks = []
     for n in names:

@@ -36,6 +36,16 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(out)
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, float]]:
+    """``(path, size, modified)`` of every file at any depth, whatever its name; times in seconds."""
+    fs, hpath = _fs(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime() / 1000))
+    return found
+
+
 def write_text_exclusive(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fail if it already exists.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakepipe.plans import assist, flow, ingest, objects, tables, telemetry
+from lakepipe.plans import alerts, assist, flow, ingest, objects, tables, telemetry
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -42,6 +42,8 @@ CASES = [
     (objects.file_tree_ingest, objects.TREE_INGEST_SQL),
     (objects.object_key, objects.OBJECT_KEY_SQL),
     (objects.csv_scan_inferred, objects.INFERRED_CLOSES_SQL),
+    (alerts.log_incidents, alerts.LOG_INCIDENTS_SQL),
+    (alerts.machine_alerts, alerts.MACHINE_ALERTS_SQL),
     (assist.json_path_extract, assist.REPLY_FIELDS_SQL),
     (assist.reply_outcome, assist.REPLY_OUTCOME_SQL),
     (assist.chunk_assemble, assist.CHUNKS_SQL),
@@ -57,6 +59,7 @@ def test_job_matches_cross_check_sql(spark, data_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in (
+    alerts.log_incidents, alerts.machine_alerts, ingest.topic_replay_window, ingest.stream_ingest_kafka,
     flow.flow_csv_to_parquet, flow.flow_csv_validate, ingest.stream_ingest,
     ingest.ingest_reject_quarantine, ingest.offset_high_water, tables.flag_high_value,
     telemetry.telemetry_typed, assist.chunk_assemble, assist.context_prompt,

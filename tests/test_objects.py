@@ -4,9 +4,12 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 
-from lakepipe.sources.objects import (csv_objects_inferred, lz4_object_lines, object_keys,
-                                      read_object_store, text_objects, tree_ingest)
+from lakepipe import storage
+from lakepipe.session import read_table
 from lakepipe.sources.flow_csv import parse_flow_lines
+from lakepipe.sources.object_load import load_objects
+from lakepipe.sources.objects import (csv_objects_inferred, inventory, lz4_object_lines, object_keys, read_object_store,
+                                      text_objects, tree_ingest, tree_ingest_files)
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 SCHEMA = "bucket string, key string, size bigint, last_modified timestamp, body binary"
@@ -68,19 +71,71 @@ def test_inferred_csv(spark):
         map(repr, [(1.5, 2.0), (None, 3.25), (4.0, 5.5)]))
 
 
-def test_store_on_files(spark, scratch):
-    spark.createDataFrame([("hello",)], "value string").coalesce(1).write.text(f"{scratch}/docs/n")
-    df = read_object_store(spark, scratch)
-    rows = df.collect()
-    assert rows and all(r["bucket"] == "docs" for r in rows)
-    assert any(r["key"].startswith("n/part-") for r in rows)
+def write_files(spark, root, files):
+    for name, data in files.items():
+        storage.write_bytes_exclusive(spark, f"{root}/{name}", data)
 
 
-def test_tree_ingest_from_files(spark, scratch):
-    from lakepipe.sources.objects import tree_ingest_files
-    spark.createDataFrame([("hello",)], "value string").coalesce(1).write.text(f"{scratch}/tree/a/b")
+FILES = {"docs/n/a.txt": b"hello", "docs/n/empty.txt": b"", "docs/_draft é.md": b"hidden from readers", "docs/.x": b""}
+
+
+def test_every_file_is_listed(spark, scratch):
+    write_files(spark, scratch, FILES)
+    got = {f"{r['bucket']}/{r['key']}": r["size"] for r in inventory(read_object_store(spark, scratch)).collect()}
+    assert got == {name: len(data) for name, data in FILES.items()}
+
+
+def test_tree_ingest_accounts_for_every_file(spark, scratch):
+    write_files(spark, f"{scratch}/tree", FILES)
     loaded, failed = tree_ingest_files(spark, f"{scratch}/tree", "archive")
-    rows = loaded.collect()
-    assert rows and all(r["key"].startswith("archive/a/b/part-") for r in rows)
-    assert all(r["size"] == len(r["content"]) for r in rows)
-    assert failed.count() == 0
+    assert {r["key"]: (r["size"], bytes(r["content"])) for r in loaded.collect()} == {
+        f"archive/{name}": (len(data), data) for name, data in FILES.items() if "_draft" not in name}
+    assert [r["key"] for r in failed.collect()] == ["docs/_draft é.md"]
+
+
+def plain_load(bucket, key, body):
+    """``table, status, rows`` of one object by the rules, read in one go."""
+    table = ("flows" if key.endswith(".lz4") else "closes" if bucket == "markets" and key.endswith(".csv")
+             else "notes" if key.endswith((".txt", ".md", ".log")) else None)
+    if table is None:
+        return None, "skipped", 0
+    try:
+        if table == "flows":
+            if not body:
+                return table, "failed", 0
+            body = pa.CompressedInputStream(pa.BufferReader(body), "lz4").read()
+        text = body.decode()
+    except (OSError, UnicodeDecodeError):
+        return table, "failed", 0
+    lines = [line for line in text.split("\n")[1:] if line.removesuffix("\r")]
+    return table, "loaded", 1 if table == "notes" else len(lines)
+
+
+def load_and_check(spark, store, schema, folder):
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{folder}'")
+    report = load_objects(store, schema).collect()
+    assert sorted(map(tuple, report), key=repr) == sorted(
+        [(r["bucket"], r["key"], *plain_load(r["bucket"], r["key"], r["body"])) for r in store.collect()], key=repr)
+    for table in {r["table_name"] for r in report if r["rows_loaded"]}:
+        assert spark.table(f"{schema}.{table}").count() == sum(r["rows_loaded"] for r in report if r["table_name"] == table)
+
+
+def test_store_load_accounts_for_every_object(spark, scratch):
+    csv = b"h\r\n1,2\r\n\r\n  \n3,4"
+    store = objs(spark, [("landing", "a.csv.lz4", lz4(csv)), ("landing", "b.lz4", lz4(csv)[:-7]), ("landing", "c.lz4", b""),
+                         ("landing", "d.lz4", lz4(b"")), ("landing", "e.lz4", lz4(b"h\n\xff")), ("landing", "f.csv", csv),
+                         ("markets", "g.csv", b"x_close,y_close\n1.5,2\n\n,3"), ("markets", "_h.csv", b""),
+                         ("markets", "i.csv", b"x_close,y_close"), ("markets", "j.csv", b"x\n\xff"),
+                         ("docs", ".k.txt", b""), ("docs", "l.md", "é\n".encode()), ("docs", "m.TXT", b"x")])
+    load_and_check(spark, store, "small_store", f"{scratch}/small")
+    assert spark.table("small_store.closes").dtypes == [("x_close", "double"), ("y_close", "int")]
+    assert {r["text"] for r in spark.table("small_store.notes").collect()} == {"", "é\n"}
+    assert {r["timestamp"] for r in spark.table("small_store.flows").collect()} == {"1", "  ", "3"}
+
+
+def test_store_load_without_loadable_objects(spark, scratch):
+    load_and_check(spark, objs(spark, [("docs", "x.bin", b"1")]), "idle_store", f"{scratch}/idle")
+
+
+def test_store_load_of_the_whole_table(spark, data_dir, scratch):
+    load_and_check(spark, read_table(spark, data_dir, "store_objects"), "whole_store", f"{scratch}/whole")
