@@ -69,3 +69,23 @@ class chat_client_factory:
     def __call__(self) -> ChatClient:
         return ChatClient(self.url, self.model, self.api_key, self.timeout,
                           dict(self.headers), self.transport)
+
+
+@dataclass
+class payload_sender_factory:
+    """Picklable factory of functions that post a ready JSON body and return the reply's body."""
+    url: str
+    headers: dict = field(default_factory=dict)
+    timeout: float = 60.0
+    transport: Callable = urllib_transport
+
+    def __call__(self) -> Callable[[str], str]:
+        headers = {"Content-Type": "application/json", **self.headers}
+
+        def send(payload: str) -> str:
+            status, text = self.transport(self.url, headers, payload.encode("utf-8"), self.timeout)
+            if status != 200:
+                raise ChatHTTPError(f"status {status}: {text[:200]}")
+            return text
+
+        return send

@@ -50,6 +50,7 @@ CASES = [
     (assist.filter_blank_text, assist.BLANK_FILTER_SQL),
     (assist.prompt_render, assist.PROMPTS_SQL),
     (assist.context_prompt, assist.CHAT_HISTORY_SQL),
+    (assist.guided_prompt, assist.GUIDED_PROMPTS_SQL),
 ]
 
 
@@ -62,7 +63,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     alerts.log_incidents, alerts.machine_alerts, ingest.topic_replay_window, ingest.stream_ingest_kafka,
     flow.flow_csv_to_parquet, flow.flow_csv_validate, ingest.stream_ingest,
     ingest.ingest_reject_quarantine, ingest.offset_high_water, tables.flag_high_value,
-    telemetry.telemetry_typed, assist.chunk_assemble, assist.context_prompt,
+    telemetry.telemetry_typed, assist.chunk_assemble, assist.context_prompt, assist.guided_prompt,
     assist.json_path_extract, assist.prompt_render)]
 
 

@@ -1,8 +1,10 @@
 """Prompt text, JSON payloads and chat history on requests built here."""
 
 import json
-from datetime import datetime, timezone
+import random
+from datetime import datetime, timedelta, timezone
 
+from lakepipe.operators.examples import latest_before
 from lakepipe.operators.prompts import blank_filter, chat_history, payloads, rendered_prompts
 
 T0 = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
@@ -56,3 +58,19 @@ def test_history_before_request(spark):
                       (8, 2, "k", None, None, None, None, None, T0)])
     got = {r["request_id"]: tuple(r)[1:] for r in chat_history(df, turns).collect()}
     assert got == {9: ("user: hello\nassistant: hi!", 2, "q?"), 8: ("", 0, None)}
+
+
+def test_latest_examples_equal_a_plain_search(spark):
+    rng = random.Random(8)
+
+    def moment():
+        return datetime(2026, 3, 2, tzinfo=timezone.utc) + timedelta(minutes=rng.randrange(400))
+
+    asked = [(i, rng.choice("ab"), moment()) for i in range(250)]
+    known = [(i, kind, at if rng.random() < 0.3 else moment()) for i, kind, at in asked if rng.random() < 0.5]
+    schema = "request_id long, kind string, at timestamp"
+    expected = {i: [e for _, e in sorted((t, e) for e, k, t in known if k == kind and t < at and e != i)[-3:]]
+                for i, kind, at in asked}
+    for minutes in (1, 45, 10_000):
+        got = latest_before(spark.createDataFrame(asked, schema), spark.createDataFrame(known, schema), 3, minutes)
+        assert {r["request_id"]: r["chosen"] for r in got.collect()} == expected
