@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepipe.functions.text import has_text
@@ -198,82 +198,84 @@ def parse_triage(reply: Column) -> dict[str, Column]:
     return out
 
 
-LINES_PER_CHUNK = 500
-DAY_SUMMARY_INSTRUCTION = ("Combine these time-ordered summaries of one service's warning and "
-                           "error logs into one summary, keeping error names, hosts and times.")
+# No prompt holds more than this many characters of log lines or summaries.
+PROMPT_CHARS = 40_000
+COMBINE_INSTRUCTION = ("Combine these time-ordered summaries of one service's warning and "
+                       "error logs into one summary, keeping error names, hosts and times.")
 
 
-def _summarise(df: DataFrame, make_client, instruction: str, text: str, key_cols: list[str],
-               policy: CallPolicy, out: str) -> DataFrame:
-    """Model summary of ``text`` per row, written once to ``out`` and read back."""
-    keyed = df.withColumn("request_id", F.xxhash64(*key_cols))
-    called = complete_chat(keyed, make_client, chat_messages(F.lit(instruction), F.col(text)),
-                           F.lit(True), policy=policy)
-    (keyed.select("request_id", *key_cols).join(called, "request_id")
-     .withColumn("_summary", F.coalesce("reply", F.concat(F.lit("(summary failed: "), "error",
-                                                          F.lit(")"))))
-     .drop("reply", "error", "request_id").write.mode("overwrite").parquet(out))
-    return df.sparkSession.read.parquet(out)
+def _packed(items: DataFrame, group: list[str], prompt_chars: int) -> DataFrame:
+    """Join the texts of each group, in the order of ``place``, into blocks of at most ``prompt_chars``.
 
-
-def _ordered_text(order_cols: list[str], label) -> Column:
-    entries = F.array_sort(F.collect_list(F.struct(*order_cols, F.col("_summary"))))
-    return F.array_join(F.transform(entries, lambda r: F.concat(label(r), F.lit(": "),
-                                                               r["_summary"])), "\n")
+    ``items`` has ``place`` (an array of numbers that says where a text belongs), ``since`` and ``text``; so has the
+    result.  A text longer than half a block is cut and goes on in the next piece; nothing is left out.
+    """
+    half = prompt_chars // 2
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / half).cast("int")),
+                         lambda i: F.substring(F.col("text"), i * F.lit(half) + F.lit(1), F.lit(half)))
+    cut = items.where("text <> ''").select(*group, "place", "since", F.posexplode(pieces).alias("piece", "text"))
+    in_order = Window.partitionBy(*group).orderBy("place", "piece")
+    # Each piece adds its line end.  A block starts once half a prompt is full, so it ends within the whole.
+    before = F.sum(F.length("text") + 1).over(in_order) - F.length("text") - 1
+    return (cut.withColumn("block", F.floor(before / half)).groupBy(*group, "block")
+            .agg(F.min("since").alias("since"), F.min(F.struct("place", "piece")).alias("first"),
+                 F.array_sort(F.collect_list(F.struct("place", "piece", "text"))).alias("texts"))
+            .select(*group, "since", F.array_append("first.place", F.col("first.piece").cast("long")).alias("place"),
+                    F.array_join("texts.text", "\n").alias("text")))
+
+
+def _answered(blocks: DataFrame, instruction: str, make_client, policy: CallPolicy, out: str) -> DataFrame:
+    """``blocks`` with the model's reply in place of their ``text``, written once to ``out`` and read back."""
+    keyed = blocks.withColumn("request_id", F.xxhash64("source", "place"))
+    called = complete_chat(keyed, make_client, chat_messages(F.lit(instruction), F.col("text")), F.lit(True), policy=policy)
+    reply = F.coalesce("reply", F.concat(F.lit("(summary failed: "), "error", F.lit(")")))
+    (keyed.drop("text").join(called, "request_id").select("source", "place", "since", reply.alias("text"))
+     .write.mode("overwrite").parquet(out))
+    return blocks.sparkSession.read.parquet(out)
 
 
 def triage_logs(logs: DataFrame, make_client, work: str, policy: CallPolicy = CallPolicy(),
-                lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+                prompt_chars: int = PROMPT_CHARS) -> DataFrame:
     """``(source, log_lines, summary, class, root_cause, remedies)`` per source.
 
     Repeated rows count once; only ERROR and WARN lines (any case) are used,
-    in time order.  Model input is bounded at every level of a three-level
-    summary tree:
+    in time order.  No prompt holds more than ``prompt_chars`` characters of them:
 
-    1. lines of one source and hour, in blocks of ``lines_per_chunk``
-       (numbered within the source-hour, so a hot source is split into many
-       blocks and many tasks);
-    2. the block summaries of one source and day, in time order;
-    3. the day summaries of one source, in time order, for the final triage
-       reply with Summary, Class, Root cause and Remedies sections.
+    1. The lines of one source and hour are summarised in blocks of that size, so a busy source is
+       spread over many blocks and tasks.
+    2. A source's summaries are joined into blocks again and summarised, as often as it takes until
+       each source fits into one.
+    3. That one is triaged: Summary, Class, Root cause and Remedies.
 
     Each level's model output is written once under ``work``.  Sources
     without such lines get NULL model fields and no call.
     """
-    from pyspark.sql import Window
-
     lines = (logs.where(F.upper(F.trim("level")).isin("ERROR", "WARN"))
              .select("source", "ts", "level", "message").distinct())
     counts = lines.groupBy("source").agg(F.count(F.lit(1)).alias("log_lines"))
-    hour = F.date_trunc("hour", "ts")
-    in_hour = Window.partitionBy("source", "_hour").orderBy("ts", "level", "message")
-    numbered = (lines.withColumn("_hour", hour)
-                .withColumn("_block", F.floor((F.row_number().over(in_hour) - 1) / lines_per_chunk)))
-    blocks = (numbered.groupBy("source", "_hour", "_block")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-                  F.struct("ts", "level", "message"))), lambda r: F.concat(
-                  F.date_format(r["ts"], "yyyy-MM-dd HH:mm:ss"), F.lit(" "), r["level"],
-                  F.lit(" "), r["message"])), "\n").alias("_text")))
-    block_sums = _summarise(blocks, make_client, CHUNK_SUMMARY_INSTRUCTION, "_text",
-                            ["source", "_hour", "_block"], policy, f"{work}/blocks")
-    days = (block_sums.withColumn("_day", F.date_trunc("day", "_hour"))
-            .groupBy("source", "_day")
-            .agg(_ordered_text(["_hour", "_block"], lambda r: F.date_format(
-                r["_hour"], "yyyy-MM-dd HH:00")).alias("_text")))
-    day_sums = _summarise(days, make_client, DAY_SUMMARY_INSTRUCTION, "_text",
-                          ["source", "_day"], policy, f"{work}/days")
-    per_source = (day_sums.groupBy("source")
-                  .agg(_ordered_text(["_day"], lambda r: F.date_format(r["_day"], "yyyy-MM-dd"))
-                       .alias("_context")))
-    final = _summarise(per_source.withColumn("_prompt", F.concat(
-        F.lit("Context:\n"), F.col("_context"), F.lit("\n\nQuery: triage these logs"))),
-        make_client, TRIAGE_INSTRUCTION, "_prompt", ["source"], policy, f"{work}/triage")
-    parsed = parse_triage(F.col("_summary"))
+    written = F.concat_ws(" ", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), "level", "message")
+    items = lines.select("source", F.date_trunc("hour", "ts").alias("hour"), F.col("ts").alias("since"),
+                         F.array(F.unix_micros("ts"), F.xxhash64("level", "message")).alias("place"), written.alias("text"))
+    blocks = _packed(items, ["source", "hour"], prompt_chars).drop("hour")
+    level, size = 0, None
+    summaries = _answered(blocks, CHUNK_SUMMARY_INSTRUCTION, make_client, policy, f"{work}/level-0")
+    while True:
+        dated = F.concat(F.date_format("since", "yyyy-MM-dd HH:mm"), F.lit(": "), "text")
+        packed = _packed(summaries.withColumn("text", dated), ["source"], prompt_chars)
+        blocks, sources = packed.agg(F.count("*"), F.count_distinct("source")).first()
+        if blocks == sources:
+            break
+        if size is not None and blocks >= size:
+            raise ValueError("the model's summaries are no shorter than what they summarise")
+        level, size = level + 1, blocks
+        summaries = _answered(packed, COMBINE_INSTRUCTION, make_client, policy, f"{work}/level-{level}")
+    prompts = packed.withColumn("text", F.concat(F.lit("Context:\n"), "text", F.lit("\n\nQuery: triage these logs")))
+    final = _answered(prompts, TRIAGE_INSTRUCTION, make_client, policy, f"{work}/triage")
+    parsed = parse_triage(F.col("text"))
     model_fields = final.select("source", parsed["Summary"].alias("summary"),
                                 parsed["Class"].alias("class"),
                                 parsed["Root cause"].alias("root_cause"),
                                 parsed["Remedies"].alias("remedies"))
-    sources = logs.select("source").distinct()
-    return (sources.join(counts, "source", "left").join(model_fields, "source", "left")
+    return (logs.select("source").distinct().join(counts, "source", "left").join(model_fields, "source", "left")
             .select("source", F.coalesce("log_lines", F.lit(0)).alias("log_lines"),
                     "summary", "class", "root_cause", "remedies"))

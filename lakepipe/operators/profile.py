@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepipe.session import work_dir
+
 # Columns whose estimated distinct count is below this are counted exactly.
 # The estimate's relative error is about 2%, so a true count under 1,000
 # can never be estimated above this bound.
@@ -53,18 +55,23 @@ def approx_profile(df: DataFrame, rsd: float = 0.02,
     """
     spark = df.sparkSession
     names = df.columns
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"),
-                 F.when(F.col(f"`{n}`").isNotNull(), F.xxhash64(F.col(f"`{n}`"))).alias("h"))
-        for i, n in enumerate(names)])).alias("_s")).select("_s.k", "_s.h")
-    first = {r["k"]: r for r in stacked.groupBy("k").agg(
+    # Hashes are written once, so the second pass reads only its own columns and ``df`` is worked out once.
+    path = work_dir(spark, "column-hashes")
+    df.select(*[F.when(F.col(f"`{n}`").isNotNull(), F.xxhash64(F.col(f"`{n}`"))).alias(f"h{i}")
+                for i, n in enumerate(names)]).write.parquet(path)
+    hashes = spark.read.parquet(path)
+
+    def stacked(columns: list[int]) -> DataFrame:
+        return hashes.select(F.inline(F.array(*[F.struct(F.lit(i).alias("k"), F.col(f"h{i}").alias("h")) for i in columns])))
+
+    first = {r["k"]: r for r in stacked(list(range(len(names)))).groupBy("k").agg(
         F.count("h").alias("nn"), F.approx_count_distinct("h", rsd).alias("est")).collect()}
     non_null = [first[i]["nn"] if i in first else 0 for i in range(len(names))]
     estimate = [first[i]["est"] if i in first else 0 for i in range(len(names))]
     small = [i for i in range(len(names)) if estimate[i] < exact_below]
     if small:
         exact = {r["k"]: r["count"] for r in
-                 stacked.where(F.col("k").isin(small) & F.col("h").isNotNull())
+                 stacked(small).where(F.col("h").isNotNull())
                  .distinct().groupBy("k").count().collect()}
         for i in small:
             estimate[i] = exact.get(i, 0)

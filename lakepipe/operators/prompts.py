@@ -80,20 +80,16 @@ def chat_history(requests: DataFrame, turns: DataFrame) -> DataFrame:
 
     History is the session's turns sent strictly before the request, each
     distinct turn once, by turn number, blank contents skipped, roles
-    trimmed and lower-cased, as 'role: content' lines.  The join is on
-    session id; AQE splits a session that holds a large share of turns.
+    trimmed and lower-cased, as 'role: content' lines.  Turns are put in order
+    once per session; a request takes from its session's list what was sent before it.
     """
     reqs = distinct_requests(requests).select("request_id", "session_id", "created_at",
                                               F.col("user_text").alias("query"))
-    usable = (turns.where(has_text("content"))
-              .select("session_id", "turn", F.lower(F.trim("role")).alias("role"),
-                      "content", "sent_at").distinct())
-    joined = reqs.join(usable, "session_id").where(F.col("sent_at") < F.col("created_at"))
-    lines = (joined.groupBy("request_id")
-             .agg(F.array_join(F.transform(
-                 F.array_sort(F.collect_list(F.struct("turn", "sent_at", "role", "content"))),
-                 lambda t: F.concat(t["role"], F.lit(": "), t["content"])), "\n").alias("chat_history"),
-                  F.count(F.lit(1)).cast("int").alias("turns_used")))
-    return (reqs.join(lines, "request_id", "left")
-            .select("request_id", F.coalesce("chat_history", F.lit("")).alias("chat_history"),
-                    F.coalesce("turns_used", F.lit(0)).alias("turns_used"), "query"))
+    line = F.concat(F.lower(F.trim("role")), F.lit(": "), "content")
+    sessions = (turns.where(has_text("content")).select("session_id", "turn", "sent_at", line.alias("line")).distinct()
+                .join(reqs.select("session_id"), "session_id", "left_semi")
+                .groupBy("session_id").agg(F.array_sort(F.collect_list(F.struct("turn", "sent_at", "line"))).alias("turns")))
+    before = F.filter(F.coalesce("turns", F.array().cast("array<struct<turn: int, sent_at: timestamp, line: string>>")), lambda t: t["sent_at"] < F.col("created_at"))
+    return (reqs.join(sessions, "session_id", "left").withColumn("used", before)
+            .select("request_id", F.array_join("used.line", "\n").alias("chat_history"),
+                    F.size("used").alias("turns_used"), "query"))

@@ -128,6 +128,8 @@ class TriageClient:
     def complete(self, messages, max_tokens=None, temperature=None, options=None):
         system = messages[0]["content"]
         text = messages[-1]["content"]
+        if len(text) > 130 or "failed" in text:
+            raise ValueError("prompt too long")
         if system.startswith("You analyse service logs"):
             return (f"Summary: {text.count(chr(10))} lines of context\nClass: configuration\n"
                     "Root cause: bad flag\nRemedies: revert")
@@ -144,11 +146,13 @@ def test_log_triage_tree(spark, scratch):
 
     from lakepipe.inference.tasks import triage_logs
     t0 = datetime(2026, 3, 2, 10, tzinfo=timezone.utc)
-    rows = [("h1", t0 + timedelta(minutes=i), "error" if i % 2 else "WARN", f"m{i}") for i in range(7)]
+    rows = [("h1", t0 + timedelta(minutes=i), "error" if i % 2 else "WARN", f"m{i}") for i in range(0, 630, 90)]
+    rows += [("h4", t0, "WARN", "one very long line " * 60)]
     rows += [("h1", t0, "ERROR", "m0-dup")] * 2 + [("h2", t0, "INFO", "fine"), ("h3", t0, None, "x")]
     logs = spark.createDataFrame(rows, "source string, ts timestamp, level string, message string")
-    got = {r["source"]: r for r in triage_logs(logs, TriageFactory(), scratch,
-                                               lines_per_chunk=2).collect()}
+    got = {r["source"]: r for r in triage_logs(logs, TriageFactory(), scratch, CallPolicy(2, 1, 0),
+                                               prompt_chars=80).collect()}
+    assert got["h4"]["log_lines"] == 1 and got["h4"]["class"] == "Configuration"
     assert got["h1"]["log_lines"] == 8 and got["h1"]["class"] == "Configuration"
     assert got["h1"]["remedies"] == "revert"
     assert got["h2"]["log_lines"] == 0 and got["h2"]["summary"] is None
