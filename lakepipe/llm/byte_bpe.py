@@ -18,7 +18,6 @@ import hashlib
 from array import array
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -31,8 +30,15 @@ from lakepipe.session import ship_package
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-# Distinct pieces whose ids a worker remembers at a time.
-REMEMBERED_PIECES = 500_000
+# What a worker remembers at a time: ids of pieces, in about as many bytes, and pairs of tokens.
+REMEMBERED_BYTES = 48 << 20
+REMEMBERED_PAIRS = 300_000
+
+# Rows whose ids and decoded bytes are held together.
+ROWS_AT_A_TIME = 500
+
+# A dictionary entry with its two objects takes about this much beside their contents.
+_ENTRY_BYTES = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,6 +55,8 @@ class _Neighbours(dict):
         self._stay_apart = stay_apart
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
         known = self[pair] = self._stay_apart(*pair)
         return known
 
@@ -89,17 +97,22 @@ class Vocabulary:
                 return True
 
 
+def _unknown(count: int) -> array:
+    """Entries of prefixes that were not looked at yet, four bytes each."""
+    return array("i", [-1]) * count
+
+
 class PrefixTable:
     """A piece of text with the last token of each prefix looked at so far."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self._vocabulary, self.data = vocabulary, data
-        self._last: list[int | None] = [None] * (len(data) + 1)  # by length of the prefix
+        self._last = _unknown(len(data) + 1)  # by length of the prefix
 
     def _last_token(self, length: int) -> int:
         """The last token of a prefix: the one that may follow the last token before it."""
         last = self._last
-        if last[length] is not None:
+        if last[length] >= 0:
             return last[length]
         token_of, may_adjoin = self._vocabulary.reachable.get, self._vocabulary.may_adjoin
         data, longest = self.data, self._vocabulary.longest
@@ -110,7 +123,7 @@ class PrefixTable:
                 token = token_of(data[start:end])
                 if token is None:
                     continue
-                if start and last[start] is None:
+                if start and last[start] < 0:
                     open_prefixes += (end, start), (start, max(0, start - longest))
                     break
                 if not start or may_adjoin[last[start], token]:
@@ -123,7 +136,7 @@ class PrefixTable:
     def append(self, data: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         self.data += data
-        self._last += [None] * len(data)
+        self._last += _unknown(len(data))
 
     def replace(self, start: int, end: int, data: bytes) -> None:
         """Put ``data`` in place of the bytes from ``start`` to ``end``."""
@@ -131,7 +144,7 @@ class PrefixTable:
         old._last = self._last
         shift = len(data) - (end - start)
         self.data = self.data[:start] + data + self.data[end:]
-        self._last = old._last[:start + 1] + [None] * (len(self.data) - start)
+        self._last = old._last[:start + 1] + _unknown(len(self.data) - start)
         same = 0
         for length in range(start + len(data) + 1, len(self.data) + 1):
             same = same + 1 if self._last_token(length) == old._last_token(length - shift) else 0
@@ -153,15 +166,20 @@ class _PieceIds(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._vocabulary = vocabulary
+        self._vocabulary, self._held = vocabulary, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
         data = piece.encode("utf-8")
         whole = self._vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixTable(self._vocabulary, data).ids()
-        packed = self[piece] = b"".join(i.to_bytes(4, "little") for i in ids)
+        packed = array("I", ids).tobytes()
+        size = len(data) + len(packed) + _ENTRY_BYTES
+        if self._held + size > REMEMBERED_BYTES:
+            self.clear()
+            self._held = 0
+        if size <= REMEMBERED_BYTES:
+            self[piece] = packed
+            self._held += size
         return packed
 
 
@@ -176,6 +194,9 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self._ids.__getitem__, self._pieces(text or "")))
 
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.vocabulary.token_bytes.__getitem__, _little_endian(packed)))
+
 
 _encoders: dict[tuple[str, str], Encoder] = {}
 
@@ -195,10 +216,12 @@ def _little_endian(packed: bytes) -> array:
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id, ids`` for every row: the text's token ids, packed in 4 bytes each.
+    """``doc_id, ids, decoded`` for every row: the text's token ids, packed in 4 bytes each, and the bytes
+    that they stand for.
 
     NULL counts as empty and gives no ids.  The ranks are read on the driver
-    and broadcast; their size is the vocabulary's.
+    and broadcast; their size is the vocabulary's.  Both ways run in one pass, so a task keeps
+    one vocabulary.
     """
     ship_package(docs.sparkSession, lakepipe)
     ranks = read_ranks(ranks_file)
@@ -208,31 +231,19 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(digest, shared.value, pattern)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(start, ROWS_AT_A_TIME)
+                ids = [encoder.encode(text.as_py()) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())],
+                    ["doc_id", "ids", "decoded"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
-
-
-def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for."""
-    ship_package(encoded.sparkSession, lakepipe)
-    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token_bytes = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(token_bytes, _little_endian(ids))) for ids in batch],
-                            dtype=object)
-
-    return encoded.withColumn("decoded", decode("ids"))
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary, decoded binary")
 
 
 def round_trip_digests(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token counts with digests of the ids and of the bytes decoded from them."""
-    return decode_ids(encode_documents(docs, ranks_file, pattern), ranks_file).select(
+    return encode_documents(docs, ranks_file, pattern).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
