@@ -26,6 +26,21 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """The short notice and the usual file header of a GNU licence."""
+    name = f"GNU {kind} License"
+    return [f"This work is licensed under the {name}, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version."]
+
+
+def _creative_commons(short: str, long: str, version: str = "4.0 International") -> list[str]:
+    return [f"Licensed under CC {short} {version.split()[0]}.",
+            f"This work is licensed under a Creative Commons {long} {version} License."]
+
+
 # Usual short notices and the opening paragraphs of common licences.
 TEMPLATES = {
     "MIT": [
@@ -43,35 +58,32 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
         "file except in compliance with the License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ],
+    "GPL-2.0": _gnu("General Public", "2"),
+    "GPL-3.0": _gnu("General Public", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public", "3"),
+    "AGPL-3.0": _gnu("Affero General Public", "3"),
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-        "License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-        "International License.",
-    ],
+    "CC-BY-3.0": _creative_commons("BY", "Attribution", "3.0 Unported"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "all-rights-reserved": ["All rights reserved."],
 }
 
 
+# Words that make another licence of an otherwise equal notice, each with its spellings.
+TELLING_WORDS = ["lesser|library", "affero", "sharealike|alike|sa", "noncommercial|commercial|nc",
+                 "noderivatives|noderivs|derivatives|nd"]
+
+
 def _words(text: str) -> list[str]:
     return re.sub(r"[^\w]+|_+", " ", text.lower()).split()
 
@@ -90,6 +102,18 @@ def _pairs(words: Column) -> Column:
                        lambda w, i: F.concat_ws(" ", F.get(words, i), w))
 
 
+def _same_terms(notice: Column, template: str) -> Column:
+    """Whether ``notice`` (plain words) names the version of ``template`` and exactly its telling words."""
+    plain, padded = f" {' '.join(_words(template))} ", F.concat(F.lit(" "), notice, F.lit(" "))
+    terms = [(word, bool(re.search(f" (?:{word}) ", plain))) for word in TELLING_WORDS]
+    same = F.lit(True)
+    if others := [word for word, present in terms if not present]:
+        same = ~padded.rlike(f" (?:{'|'.join(others)}) ")
+    for word in [word for word, present in terms if present] + re.findall(r"\b\d(?: \d)*\b", plain):
+        same = same & padded.rlike(f" (?:{word}) ")
+    return same
+
+
 def _hints(known: list[list[str]], low: float) -> str:
     """A pattern for bigrams of which every notice has one; the longest, as they are rare."""
     rare = {pair for b in known
@@ -99,14 +123,14 @@ def _hints(known: list[list[str]], low: float) -> str:
                              for letter, pairs in by_letter) + ") "
 
 
-def _windows(paragraph: Column, known: list[tuple[str, list[str], int]], threshold: float) -> Column:
+def _windows(paragraph: Column, known: list[tuple[str, list[str], int, str]], threshold: float) -> Column:
     """Notices within a paragraph: the best of those that overlap, in text order.
 
     ``paragraph`` has ``lines`` (plain, none empty), ``words``, ``line_of`` each word and ``pairs``.
     """
     low = threshold / (2 - threshold)
 
-    def matches(rank: int, name: str, b: list[str], span: int) -> Column:
+    def matches(rank: int, name: str, b: list[str], span: int, template: str) -> Column:
         def scored(start: Column, hits: Column) -> Column:
             end = F.array_max(F.filter(hits, lambda h: h < start + span))
             window = F.transform(F.array(end), lambda e: F.struct(
@@ -118,11 +142,12 @@ def _windows(paragraph: Column, known: list[tuple[str, list[str], int]], thresho
 
         hits = F.array_compact(F.transform(paragraph["pairs"], lambda pair, i: F.when(pair.isin(b), i)))
         enough = math.ceil(len(b) * low) - 1
-        return F.flatten(F.transform(F.array(hits), lambda hits: F.transform(
+        scores = F.flatten(F.transform(F.array(hits), lambda hits: F.transform(
             F.filter(hits, lambda h, i: F.get(hits, i + enough) < h + span), lambda h: scored(h, hits))))
+        return F.filter(scores, lambda m: (m["dice"] >= threshold) & _same_terms(
+            F.array_join(F.slice(paragraph["words"], m["start"] + 1, m["end"] - m["start"] + 1), " "), template))
 
-    found = F.filter(F.concat(*[matches(rank, *template) for rank, template in enumerate(known)]),
-                     lambda m: m["dice"] >= threshold)
+    found = F.concat(*[matches(rank, *template) for rank, template in enumerate(known)])
     best = F.transform(F.array(F.sort_array(found, asc=False)), lambda found: F.aggregate(
         found, F.filter(found, lambda m: F.lit(False)),
         lambda kept, m: F.when(F.exists(kept, lambda k: (k["start"] <= m["end"]) & (m["start"] <= k["end"])), kept)
@@ -143,25 +168,27 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     ``notices`` lists each line and paragraph that matches as a whole once for its
     best template, then the notices amid other text, with ``licence, dice, notice``
     (the normalised words); ties go to the name that comes first.  ``licences`` has
-    the distinct names, sorted.  A NULL or empty text has none of them.
+    the distinct names, sorted.  A notice must name the template's version, and words such as "Lesser"
+    or "NonCommercial" exactly where the template does.  A NULL or empty text has none of them.
     """
-    known = [(name, _bigrams(t), len(_words(t)) - 1) for name, texts in sorted((templates or TEMPLATES).items())
+    known = [(name, _bigrams(t), len(_words(t)) - 1, t) for name, texts in sorted((templates or TEMPLATES).items())
              for t in texts]
     low = threshold / (2 - threshold)
-    sizes = [len(b) for _, b, _ in known]
+    sizes = [len(b) for _, b, _, _ in known]
     least, most = math.ceil(min(sizes) * low), math.floor(max(sizes) / low)
-    hints = _hints([b for _, b, _ in known], low)
+    hints = _hints([b for _, b, _, _ in known], low)
 
     def hinted(unit):
         return F.concat(F.lit(" "), _plain(unit), F.lit(" ")).rlike(hints)
 
     def best_match(unit):
         pairs = unit["pairs"]
-        scores = [F.when(F.size(pairs).between(math.ceil(len(b) * low), math.floor(len(b) / low)),
+        scores = [F.when(F.size(pairs).between(math.ceil(len(b) * low), math.floor(len(b) / low))
+                         & _same_terms(unit["words"], template),
                          F.struct((2.0 * F.size(F.array_intersect(pairs, F.lit(b)))
                                    / (F.size(pairs) + len(b))).alias("dice"),
                                   F.lit(-rank).alias("rank"), F.lit(name).alias("licence")))
-                  for rank, (name, b, _) in enumerate(known)]
+                  for rank, (name, b, _, template) in enumerate(known)]
         best = F.array_max(F.array(*scores))
         return F.struct(best["licence"].alias("licence"), best["dice"].alias("dice"),
                         unit["words"].alias("notice"))
