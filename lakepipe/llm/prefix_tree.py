@@ -42,10 +42,12 @@ def turn_paths(turns: DataFrame, conversations: DataFrame | None = None) -> Data
     ``words_before`` counts the words of the turns before this one.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    said = turns.where("conv_id IS NOT NULL").select(
+    # Written first: Spark takes a union of inputs dealt out alike for dealt out itself and groups it without an
+    # exchange, although adaptive execution may have merged their partitions differently.
+    said = _written(turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.lit(True).alias("spoken"), "turn",
         F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("said"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("words")), "spoken-turns")
     ids = said.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.where("conv_id IS NOT NULL").select("conv_id"))
