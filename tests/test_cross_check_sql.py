@@ -43,7 +43,6 @@ CASES = [
     (objects.object_key, objects.OBJECT_KEY_SQL),
     (objects.csv_scan_inferred, objects.INFERRED_CLOSES_SQL),
     (alerts.log_incidents, alerts.LOG_INCIDENTS_SQL),
-    (alerts.machine_alerts, alerts.MACHINE_ALERTS_SQL),
     (assist.json_path_extract, assist.REPLY_FIELDS_SQL),
     (assist.reply_outcome, assist.REPLY_OUTCOME_SQL),
     (assist.chunk_assemble, assist.CHUNKS_SQL),
@@ -60,7 +59,7 @@ def test_job_matches_cross_check_sql(spark, data_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in (
-    alerts.log_incidents, alerts.machine_alerts, ingest.topic_replay_window, ingest.stream_ingest_kafka,
+    alerts.log_incidents, ingest.topic_replay_window, ingest.stream_ingest_kafka,
     flow.flow_csv_to_parquet, flow.flow_csv_validate, ingest.stream_ingest,
     ingest.ingest_reject_quarantine, ingest.offset_high_water, tables.flag_high_value,
     telemetry.telemetry_typed, assist.chunk_assemble, assist.context_prompt, assist.guided_prompt,
@@ -72,6 +71,16 @@ def test_job_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_machine_alerts(spark, folder, request):
+    """Keys and values exactly; means and deviations up to the order in which numbers were added."""
+    path = request.getfixturevalue(folder)
+    got = sorted(map(tuple, alerts.machine_alerts(spark, path).collect()))
+    expected = sorted(duck(path).execute(alerts.MACHINE_ALERTS_SQL).fetchall())
+    assert got and [row[:4] for row in got] == [row[:4] for row in expected]
+    assert [x for row in got for x in row[4:]] == pytest.approx([x for row in expected for x in row[4:]], rel=1e-9)
+
+
 def test_telemetry_hourly(spark, data_dir):
     assert_same_rows(telemetry.telemetry_hourly(spark, data_dir).collect(),
                      duck(data_dir).execute(telemetry.TELEMETRY_HOURLY_SQL).fetchall())
