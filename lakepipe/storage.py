@@ -84,3 +84,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all its files.  Callers pass only folders that they made in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
