@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.session import work_dir
-
-
-def _written(links: DataFrame) -> DataFrame:
-    path = work_dir(links.sparkSession, "links")
-    links.write.parquet(path)
-    return links.sparkSession.read.parquet(path)
+from lakepipe.llm.steps import Steps
 
 
 def _to_smallest(links: DataFrame, wanted: str) -> DataFrame:
@@ -38,14 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, in either direction; links of a node
     to itself are ignored.  Nodes without links are not in the result.
     """
-    links = _written(links.toDF("x", "y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
-                     .where("x > y").distinct())
+    steps = Steps(links.sparkSession)
+    links = steps.write(links.toDF("x", "y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
+                        .where("x > y").distinct(), "links")
     before = None
     while (now := _checksum(links)) != before:
         before = now
         both = links.select(F.col("x").alias("a"), F.col("y").alias("b")).union(links.select("y", "x"))
         large = _to_smallest(both, "b > a")
         small = _to_smallest(large.select(F.col("x").alias("a"), F.col("y").alias("b")), "b < a")
-        links = _written(small)
+        links = steps.finish(small, "links")
     centres = links.select("y").distinct()
     return links.union(centres.select("y", "y")).toDF("node", "component")

@@ -10,6 +10,7 @@ Equal sets are one class from the start.  Within a signature, every class is fir
 compared with the smallest one only; once those links have joined near copies, only
 classes of different components are left to compare.  So a group of thousands of
 near copies costs comparisons in proportion to its size, and no link is lost.
+Signatures shared by the same classes bring the same pairs together, so one of them is enough.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,18 @@ from pyspark.sql import functions as F
 import lakepipe
 from lakepipe.llm.components import connected_components
 from lakepipe.llm.shingles import mix, shingle_set
-from lakepipe.session import ship_package, work_dir
+from lakepipe.llm.steps import Steps
+from lakepipe.session import ship_package
 
 # A size band's largest set has about this many times the shingles of its smallest.
 BAND_GROWTH = Fraction(13, 10)
 
-# 64-bit words of the sketch that travels with signatures, and of the one that
-# candidate pairs are held against.  A longer one tells larger sets apart.
-SKETCH_WORDS = 4
-FINE_SKETCH_WORDS = 32
+# 64-bit words of the sketch that pairs are held against before their sets are
+# read.  A longer one tells larger sets apart.
+SKETCH_WORDS = 32
+
+# The sketch folded to this many words settles most pairs faster.
+FOLDED_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,10 @@ class Signatures:
         return np.unique(np.concatenate(out))
 
 
-def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+def _sketch(shingles: np.ndarray) -> np.ndarray:
     """Parities of the shingles per hashed bit: sets differ in at least as many elements as bits."""
-    places = mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(64 * words)
-    bits = np.bincount(places.astype(np.int64), minlength=64 * words) & 1
+    places = mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(64 * SKETCH_WORDS)
+    bits = np.bincount(places.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -105,33 +110,32 @@ def _set_key(shingles: np.ndarray) -> int | None:
 
 
 def _describe(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
-    """``doc_id, set_key, n_shingles``, both sketches and ``signatures`` of every document.
+    """``doc_id, set_key, n_shingles, sketch, signatures`` of every document.
 
-    A task gives a set's signatures once, however many copies it reads; they are
-    NULL for the others.
+    A task gives a set's sketch and signatures once, however many copies it reads;
+    they are NULL for the others.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int | None] = {None}
         for batch in batches:
-            keys, sizes, sketches, fine, signed = [], [], [], [], []
+            keys, sizes, sketches, signed = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 keys.append(_set_key(shingles))
                 sizes.append(len(shingles))
-                sketches.append(_sketch(shingles, SKETCH_WORDS))
-                fine.append(_sketch(shingles, FINE_SKETCH_WORDS))
-                signed.append(None if keys[-1] in done else signatures.of(shingles).view(np.int64))
+                again = keys[-1] in done
+                sketches.append(None if again else _sketch(shingles))
+                signed.append(None if again else signatures.of(shingles).view(np.int64))
                 done.add(keys[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(sketches, pa.list_(pa.int64())), pa.array(fine, pa.list_(pa.int64())),
-                 pa.array(signed, pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "n_shingles", "sketch", "fine_sketch", "signatures"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "set_key", "n_shingles", "sketch", "signatures"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {id_type}, set_key long, n_shingles long, sketch array<long>, "
-                  "fine_sketch array<long>, signatures array<long>")
+                  "signatures array<long>")
 
 
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -146,42 +150,58 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "set_key long, shingles array<long>")
 
 
-def _written(frame: DataFrame, name: str) -> DataFrame:
-    path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
-def _may_be_similar(similarity: Fraction, a: str, b: str, sketch: str = "sketch") -> Column:
+def _may_be_similar(similarity: Fraction, a: str, b: str) -> Column:
     """Whether sizes and sketches leave room for the wanted similarity."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     share = similarity / (1 + similarity)
     common = F.ceil(total * share.numerator / share.denominator - 1e-9)
-    words = SKETCH_WORDS if sketch == "sketch" else FINE_SKETCH_WORDS
-    bits = sum((F.bit_count(F.col(f"{a}.{sketch}")[i].bitwiseXOR(F.col(f"{b}.{sketch}")[i]))
-                for i in range(words)), F.lit(0))
-    return ((common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles")) & (bits <= total - 2 * common))
+    folded = sum((F.bit_count(F.col(f"{a}.fold{i}").bitwiseXOR(F.col(f"{b}.fold{i}")))
+                  for i in range(FOLDED_WORDS)), F.lit(0))
+    bits = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, count: total + count)
+    return ((common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles"))
+            & (folded <= total - 2 * common) & (bits <= total - 2 * common))
+
+
+def _folded(sketch: str) -> list[Column]:
+    """The sketch's words folded together; still parities, of fewer and larger bits."""
+    return [reduce(Column.bitwiseXOR, [F.col(sketch)[i] for i in range(k, SKETCH_WORDS, FOLDED_WORDS)])
+            .alias(f"fold{k}") for k in range(FOLDED_WORDS)]
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
-              similarity: Fraction) -> DataFrame:
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """The ``pairs`` (``a, b`` set keys) whose sets really are similar."""
-    sized = classes.select("set_key", "n_shingles", "fine_sketch")
-    pairs = _written(
-        pairs.join(sized.alias("m"), F.col("a") == F.col("m.set_key"))
-        .join(sized.alias("p"), (F.col("b") == F.col("p.set_key"))
-              & _may_be_similar(similarity, "m", "p", "fine_sketch")).select("a", "b"), "candidate-pairs")
+    steps = Steps(docs.sparkSession)
+    pairs = steps.write(pairs, "candidate-pairs")
     asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_key")
     readers = classes.join(asked, "set_key").select(F.col("holder").alias("doc_id"))
-    sets = _written(_shingle_sets(docs.join(readers, "doc_id", "left_semi"), width)
-                    .dropDuplicates(["set_key"]), "shingle-sets")
+    sets = steps.write(_shingle_sets(docs.join(readers, "doc_id", "left_semi"), width)
+                       .dropDuplicates(["set_key"]), "shingle-sets")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
-    return _written(
+    return steps.finish(
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         .where(common * similarity.denominator >= union * similarity.numerator).select("a", "b"), "links")
 
 
+def _shared_signatures(described: DataFrame) -> DataFrame:
+    """``signature, set_key, pivot`` for signatures of two sets or more; the pivot is the smallest set."""
+    # Dealt out by signature once, for both the counting and the join.
+    signed = (described.select("set_key", F.explode("signatures").alias("signature"))
+              .where("signature IS NOT NULL").repartition("signature"))
+    shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
+    return (signed.join(shared.where("pivot < top"), "signature")
+            .select("signature", "set_key", "pivot").distinct())
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """One signature of each distinct group of three sets or more that share one."""
+    groups = members.groupBy("signature").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit(1), "set_key")).alias("y"))
+    return groups.where("n > 2").groupBy("n", "x", "y").agg(F.min("signature").alias("signature")).select("signature")
+
+
 def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = Fraction(9, 10),
                        grouped: bool = True) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
@@ -192,49 +212,51 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     a NULL id link with nothing but those copies, and have no component id.
     """
     ship_package(docs.sparkSession, lakepipe)
+    steps = Steps(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    described = _written(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
-    classes = _written(described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+    described = steps.write(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
+    classes = steps.write(described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles"),
-        F.first("sketch").alias("sketch"), F.first("fine_sketch").alias("fine_sketch")), "set-classes")
-    # Dealt out by signature once, for both the counting and the join.
-    signed = (described.select("set_key", F.explode("signatures").alias("signature"))
-              .where("signature IS NOT NULL").repartition("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
-    members = _written(signed.join(shared.where("pivot < top"), "signature")
-                       .select("signature", "set_key", "pivot").distinct(), "shared-signatures")
-    sketched = classes.select("set_key", "n_shingles", "sketch")
+        F.first("sketch", ignorenulls=True).alias("sketch")).select("*", *_folded("sketch")), "set-classes")
+    members = steps.write(_shared_signatures(described), "shared-signatures")
+    sketched = classes.drop("holder")
 
-    may_link = _may_be_similar(similarity, "m", "p")
     stars = (members.select("set_key", "pivot").where("set_key > pivot").distinct()
              .join(sketched, "set_key").alias("m")
-             .join(sketched.alias("p"), (F.col("m.pivot") == F.col("p.set_key")) & may_link)
+             .join(sketched.alias("p"), (F.col("m.pivot") == F.col("p.set_key"))
+                   & _may_be_similar(similarity, "m", "p"))
              .select(F.col("p.set_key").alias("a"), F.col("m.set_key").alias("b")))
-    links = _verified(stars, classes, docs, width, similarity)
-
-    groups = connected_components(links).toDF("set_key", "component")
-    placed = _written(members.join(groups, "set_key", "left")
-                      .withColumn("component", F.coalesce("component", "set_key")), "placed-signatures")
-    # A pair from two components has a member outside the pivot's component.
-    pivots = placed.where("set_key = pivot").select("signature", F.col("component").alias("main"))
-    outside = placed.join(pivots, "signature").where("component != main")
-    # Signatures whose sets are all in one component have nothing left to compare.
+    links = _links(stars, classes, docs, width, similarity)
+
+    # The pivot has met all others by now.  Of the rest, a pair from two components
+    # has a member outside the pivot's component.
+    groups = connected_components(links)
+    placed = steps.write(
+        members.where("set_key > pivot").join(_crowds(members), "signature", "left_semi")
+        .join(groups.toDF("set_key", "component"), "set_key", "left")
+        .join(groups.toDF("pivot", "main"), "pivot", "left")
+        .select("signature", "set_key", F.coalesce("component", "set_key").alias("component"),
+                F.coalesce("main", "pivot").alias("main")), "placed-signatures")
+    outside = placed.where("component != main")
     mixed = placed.join(outside.select("signature").distinct(), "signature", "left_semi")
-    outside, mixed = outside.join(sketched, "set_key"), mixed.join(sketched, "set_key")
-    rest = (outside.alias("m").join(mixed.alias("p"), (F.col("m.signature") == F.col("p.signature"))
-                                    & (F.col("m.component") != F.col("p.component")) & may_link)
+    once = (F.col("p.component") == F.col("p.main")) | (F.col("m.set_key") < F.col("p.set_key"))
+    rest = (outside.join(sketched, "set_key").alias("m")
+            .join(mixed.join(sketched, "set_key").alias("p"),
+                  (F.col("m.signature") == F.col("p.signature")) & (F.col("m.component") != F.col("p.component"))
+                  & once & _may_be_similar(similarity, "m", "p"))
             .select(F.least("m.set_key", "p.set_key").alias("a"), F.greatest("m.set_key", "p.set_key").alias("b"))
             .distinct())
-    links = links.union(_verified(rest, classes, docs, width, similarity))
+    links = links.union(_links(rest, classes, docs, width, similarity))
 
     groups = connected_components(links).toDF("set_key", "component")
     named = classes.join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")).select("set_key", "holder", "component")
     smallest = named.groupBy("component").agg(F.min("holder").alias("component_id"))
     named = named.join(smallest, "component").select("set_key", "component_id")
-    return (described.join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
-                    .otherwise(F.col("component_id")).alias("component_id")))
+    return steps.finish(
+        described.join(named, "set_key", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
+                .otherwise(F.col("component_id")).alias("component_id")), "components")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
