@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepipe.llm.steps import Steps
 from lakepipe.session import work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -49,7 +50,8 @@ def write_recipes(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def identifiers_hold(recipes: DataFrame) -> bool:
     """Whether every chunk identifier stands for one chunk only."""
     pairs = recipes.select(F.explode("chunks").alias("c")).select("c.id", "c.proof").distinct()
-    return pairs.groupBy("id").count().where("count > 1").isEmpty()
+    shared = pairs.groupBy("id").count().where("count > 1")
+    return Steps(recipes.sparkSession).write(shared, "shared-identifiers").isEmpty()
 
 
 def mark_copies(recipes: DataFrame) -> DataFrame:
@@ -82,5 +84,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     recipes = write_recipes(docs, carry=tuple(docs.columns))
-    dropped = mark_copies(recipes.drop("kept_row")).where("not kept").select("row_key")
+    dropped = Steps(docs.sparkSession).write(
+        mark_copies(recipes.drop("kept_row")).where("not kept").select("row_key"), "dropped-copies")
     return recipes.join(dropped, "row_key", "left_anti").select("kept_row.*")

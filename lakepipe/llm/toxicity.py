@@ -19,6 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakepipe.llm.steps import Steps
 from lakepipe.session import work_dir
 
 # Insults and slurs on a person's worth in English, French, German and Spanish.
@@ -172,9 +173,8 @@ def add_scores(features: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def _written_features(docs: DataFrame, stems: list[str]) -> DataFrame:
-    path = work_dir(docs.sparkSession, "toxicity-features")
-    docs.select("doc_id", *text_features(docs["text"], stems)).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return Steps(docs.sparkSession).write(
+        docs.select("doc_id", *text_features(docs["text"], stems)), "toxicity-features")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
