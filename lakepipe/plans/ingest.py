@@ -7,8 +7,9 @@ folder topic: the same code path that a Kafka topic takes after the reader.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.operators.offsets import latest_messages, offset_report, rejected_messages
@@ -97,18 +98,22 @@ def stream_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each decoded micro-batch; the shown rows are kept for inspection.
 
-    Each batch is written to its own preview folder and printed from there, row by
-    row; nothing is written to the ingest table.
+    Each batch is written to its own preview folder and printed from there by the tasks
+    that read it, on their own consoles, so no row passes through the driver.  Nothing
+    is written to the ingest table.
     """
     base = work_dir(spark, "preview")
 
+    def print_rows(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(*row, sep=" | ", file=sys.stderr)
+
     def show(batch: DataFrame, batch_id: int) -> None:
         # A batch that runs again replaces its own folder.
         shown = f"{base}/rows/batch={batch_id}"
         batch.write.mode("overwrite").parquet(shown)
         print(f"-- batch {batch_id}", file=sys.stderr)
-        for row in spark.read.parquet(shown).toLocalIterator():
-            print(*row, sep=" | ", file=sys.stderr)
+        spark.read.parquet(shown).foreachPartition(print_rows)
 
     decoded = decode_ingest(read_topic_stream(spark, topic_source(data_dir)))
     writer = (decoded.writeStream.foreachBatch(show).outputMode("append")

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from lakepipe.plans.ingest import stream_decode_preview
 from lakepipe.sources.topics import TOPIC_SCHEMA, TopicSource
 from lakepipe.streaming.catalog_sink import fill_table
 from lakepipe.streaming.ingest import (IngestTarget, latest_batch_dir, run_ingest_to_end, start_dedup_ingest,
@@ -154,3 +155,10 @@ def test_catalog_table_grows_without_repeats(spark, scratch):
     assert ids() == [0, 1, 2]
     assert ids() == [0, 1, 2]
     assert [r["name"] for r in spark.read.parquet(f"{scratch}/rejected").collect()] == ["x" * 101]
+
+
+def test_preview_shows_rows_without_the_driver(spark, scratch, capsys):
+    write_topic(spark, f"{scratch}/topic_messages.parquet", ['{"id":1,"name":"Ann","amount":10}', '{"id":2,"name":"Bo","amount":20}'])
+    assert sorted((r["id"], r["name"]) for r in stream_decode_preview(spark, scratch).collect()) == [(1, "Ann"), (2, "Bo")]
+    shown = capsys.readouterr().err
+    assert "-- batch 0" in shown and "Ann" not in shown
