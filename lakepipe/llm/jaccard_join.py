@@ -7,9 +7,10 @@ Each pair of parts of each group gives a signature, the sum of the shingles' has
 in it.  Similar sets of one size band thus share a signature, whatever their shingles.
 
 Equal sets are one class from the start.  Within a signature, every class is first
-compared with the smallest one only; once those links have joined near copies, only
-classes of different components are left to compare.  So a group of thousands of
-near copies costs comparisons in proportion to its size, and no link is lost.
+compared with the smallest one only, then with a few drawn by chance, since the smallest
+may be unlike the others.  Once those links have joined near copies, only classes of
+different components are left to compare.  So a group of thousands of near copies gives
+pairs in proportion to its size, and no link is lost.
 Signatures shared by the same classes bring the same pairs together, so one of them is enough.
 """
 
@@ -42,6 +43,12 @@ SKETCH_WORDS = 32
 # The sketch folded to this many words settles most pairs faster.
 FOLDED_WORDS = 4
 
+# Signatures are matched in this many turns: only one turn's share is shuffled at a time.
+MATCHING_TURNS = 4
+
+# Classes of a signature that all its others are compared with before the rest.
+DRAWN_PIVOTS = 4
+
 
 @dataclass(frozen=True)
 class Signatures:
@@ -150,17 +157,40 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "set_key long, shingles array<long>")
 
 
-def _may_be_similar(similarity: Fraction, a: str, b: str) -> Column:
-    """Whether sizes and sketches leave room for the wanted similarity."""
-    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+def _common(similarity: Fraction, total: Column) -> Column:
+    """Fewest shingles that similar sets with ``total`` shingles together have in common."""
     share = similarity / (1 + similarity)
-    common = F.ceil(total * share.numerator / share.denominator - 1e-9)
+    return F.ceil(total * share.numerator / share.denominator - 1e-9)
+
+
+def _sizes_fit(similarity: Fraction, a: str, b: str) -> Column:
+    """Whether sizes and folded sketches leave room for the wanted similarity."""
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    common = _common(similarity, total)
     folded = sum((F.bit_count(F.col(f"{a}.fold{i}").bitwiseXOR(F.col(f"{b}.fold{i}")))
                   for i in range(FOLDED_WORDS)), F.lit(0))
+    return (common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles")) & (folded <= total - 2 * common)
+
+
+def _sketches_fit(similarity: Fraction, a: str, b: str) -> Column:
+    """Whether the whole sketches leave room for the wanted similarity."""
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     bits = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                        F.lit(0), lambda total, count: total + count)
-    return ((common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles"))
-            & (folded <= total - 2 * common) & (bits <= total - 2 * common))
+    return bits <= total - 2 * _common(similarity, total)
+
+
+def _promising(pairs: DataFrame, sketched: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``pairs`` (``a, b`` set keys) that sizes and sketches leave room for.
+
+    Whole sketches are much larger than the pairs, so they only join those that the folded ones leave.
+    """
+    for fits, sides in ((_sizes_fit, sketched.drop("sketch")),
+                        (_sketches_fit, sketched.select("set_key", "n_shingles", "sketch"))):
+        pairs = (pairs.join(sides.withColumnRenamed("set_key", "a"), "a").alias("m")
+                 .join(sides.alias("p"), (F.col("m.b") == F.col("p.set_key")) & fits(similarity, "m", "p"))
+                 .select("m.a", "m.b"))
+    return pairs
 
 
 def _folded(sketch: str) -> list[Column]:
@@ -184,14 +214,19 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, si
         .where(common * similarity.denominator >= union * similarity.numerator).select("a", "b"), "links")
 
 
-def _shared_signatures(described: DataFrame) -> DataFrame:
+def _shared_signatures(described: DataFrame, steps: Steps) -> DataFrame:
     """``signature, set_key, pivot`` for signatures of two sets or more; the pivot is the smallest set."""
-    # Dealt out by signature once, for both the counting and the join.
-    signed = (described.select("set_key", F.explode("signatures").alias("signature"))
-              .where("signature IS NOT NULL").repartition("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
-    return (signed.join(shared.where("pivot < top"), "signature")
-            .select("signature", "set_key", "pivot").distinct())
+    found = []
+    for turn in range(MATCHING_TURNS):
+        # Dealt out by signature once, for both the counting and the join.
+        signed = (described.select("set_key", F.explode("signatures").alias("signature"))
+                  .where(F.pmod("signature", F.lit(MATCHING_TURNS)) == turn).repartition("signature"))
+        shared = signed.groupBy("signature").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("top"))
+        found.append(steps.write(signed.join(shared.where("pivot < top"), "signature")
+                                 .select("signature", "set_key", "pivot").distinct(), "matched-signatures"))
+    members = steps.write(reduce(DataFrame.union, found), "shared-signatures")
+    steps.drop(*found)
+    return members
 
 
 def _crowds(members: DataFrame) -> DataFrame:
@@ -202,6 +237,28 @@ def _crowds(members: DataFrame) -> DataFrame:
     return groups.where("n > 2").groupBy("n", "x", "y").agg(F.min("signature").alias("signature")).select("signature")
 
 
+def _placed(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """``signature, set_key, component, main``: the components of a signature's sets and of its pivot."""
+    groups = connected_components(links)
+    return (crowds.join(groups.toDF("set_key", "component"), "set_key", "left")
+            .join(groups.toDF("pivot", "main"), "pivot", "left")
+            .select("signature", "set_key", F.coalesce("component", "set_key").alias("component"),
+                    F.coalesce("main", "pivot").alias("main")))
+
+
+def _drawn_pairs(placed: DataFrame) -> DataFrame:
+    """``a, b``: sets outside the pivot's component with a few of them, drawn anew for each signature."""
+    outside = placed.where("component != main").select("signature", "set_key", "component")
+    chance = F.xxhash64("signature", "set_key")
+    drawn = (outside.groupBy("signature", F.pmod(chance, F.lit(DRAWN_PIVOTS)).alias("share"))
+             .agg(F.min(F.struct(chance.alias("chance"), "set_key", "component")).alias("drawn"))
+             .select("signature", "drawn.set_key", "drawn.component"))
+    return (outside.alias("m").join(drawn.alias("p"), (F.col("m.signature") == F.col("p.signature"))
+                                    & (F.col("m.component") != F.col("p.component")))
+            .select(F.least("m.set_key", "p.set_key").alias("a"), F.greatest("m.set_key", "p.set_key").alias("b"))
+            .distinct())
+
+
 def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = Fraction(9, 10),
                        grouped: bool = True) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
@@ -215,35 +272,32 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     steps = Steps(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     described = steps.write(_describe(docs, width, Signatures(similarity, grouped)), "described-sets")
+    sized = steps.write(described.select("doc_id", "set_key", "n_shingles"), "set-sizes")
     classes = steps.write(described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch", ignorenulls=True).alias("sketch")).select("*", *_folded("sketch")), "set-classes")
-    members = steps.write(_shared_signatures(described), "shared-signatures")
+    members = _shared_signatures(described, steps)
+    steps.drop(described)
     sketched = classes.drop("holder")
 
-    stars = (members.select("set_key", "pivot").where("set_key > pivot").distinct()
-             .join(sketched, "set_key").alias("m")
-             .join(sketched.alias("p"), (F.col("m.pivot") == F.col("p.set_key"))
-                   & _may_be_similar(similarity, "m", "p"))
-             .select(F.col("p.set_key").alias("a"), F.col("m.set_key").alias("b")))
-    links = _links(stars, classes, docs, width, similarity)
+    stars = members.where("set_key > pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    links = _links(_promising(stars, sketched, similarity), classes, docs, width, similarity)
+
+    crowds = steps.write(members.where("set_key > pivot").join(_crowds(members), "signature", "left_semi"), "crowds")
+    placed = steps.write(_placed(crowds, links), "placed-signatures")
+    drawn = _drawn_pairs(placed)
+    links = links.union(_links(_promising(drawn, sketched, similarity), classes, docs, width, similarity))
 
     # The pivot has met all others by now.  Of the rest, a pair from two components
     # has a member outside the pivot's component.
-    groups = connected_components(links)
-    placed = steps.write(
-        members.where("set_key > pivot").join(_crowds(members), "signature", "left_semi")
-        .join(groups.toDF("set_key", "component"), "set_key", "left")
-        .join(groups.toDF("pivot", "main"), "pivot", "left")
-        .select("signature", "set_key", F.coalesce("component", "set_key").alias("component"),
-                F.coalesce("main", "pivot").alias("main")), "placed-signatures")
+    placed = steps.write(_placed(crowds, links), "placed-signatures")
     outside = placed.where("component != main")
     mixed = placed.join(outside.select("signature").distinct(), "signature", "left_semi")
     once = (F.col("p.component") == F.col("p.main")) | (F.col("m.set_key") < F.col("p.set_key"))
     rest = (outside.join(sketched, "set_key").alias("m")
             .join(mixed.join(sketched, "set_key").alias("p"),
                   (F.col("m.signature") == F.col("p.signature")) & (F.col("m.component") != F.col("p.component"))
-                  & once & _may_be_similar(similarity, "m", "p"))
+                  & once & _sizes_fit(similarity, "m", "p") & _sketches_fit(similarity, "m", "p"))
             .select(F.least("m.set_key", "p.set_key").alias("a"), F.greatest("m.set_key", "p.set_key").alias("b"))
             .distinct())
     links = links.union(_links(rest, classes, docs, width, similarity))
@@ -254,7 +308,7 @@ def jaccard_components(docs: DataFrame, width: int = 3, similarity: Fraction = F
     smallest = named.groupBy("component").agg(F.min("holder").alias("component_id"))
     named = named.join(smallest, "component").select("set_key", "component_id")
     return steps.finish(
-        described.join(named, "set_key", "left")
+        sized.join(named, "set_key", "left")
         .select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id"))
                 .otherwise(F.col("component_id")).alias("component_id")), "components")
 

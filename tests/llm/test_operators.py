@@ -107,6 +107,14 @@ def test_jaccard_components(docs, width, similarity, grouped):
         (i, len(s), smallest[i]) for i, s in sets.items()}
 
 
+def test_unlinked_sets_of_a_signature_first_meet_a_few_of_them(spark):
+    placed = spark.createDataFrame([(s, i, i, -1) for s in (7, 8) for i in range(300)],
+                                   "signature long, set_key long, component long, main long")
+    pairs = [tuple(r) for r in jaccard_join._drawn_pairs(placed).collect()]
+    assert {i for pair in pairs for i in pair} == set(range(300))
+    assert len(pairs) <= 2 * 300 * jaccard_join.DRAWN_PIVOTS
+
+
 def test_mixing_meets_targets(docs):
     rows = mixing.mix_sizes(docs).collect()
     assert len(rows) == docs.count() and sorted(map(str, rows)) == sorted(map(str, mixing.mix_sizes(docs).collect()))
