@@ -36,8 +36,8 @@ from lakepipe.session import ship_package
 # A size band's largest set has about this many times the shingles of its smallest.
 BAND_GROWTH = Fraction(13, 10)
 
-# 64-bit words of the sketch that pairs are held against before their sets are
-# read.  A longer one tells larger sets apart.
+# Fewest 64-bit words of the sketch that pairs are held against before their sets are
+# read.  Sketches double in length with the set, since a short one cannot tell large sets apart.
 SKETCH_WORDS = 32
 
 # The sketch folded to this many words settles most pairs faster.
@@ -103,9 +103,15 @@ class Signatures:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the shingles per hashed bit: sets differ in at least as many elements as bits."""
-    places = mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(64 * SKETCH_WORDS)
-    bits = np.bincount(places.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """Parities of the shingles per hashed bit: sets differ in at least as many elements as bits.
+
+    There is a bit for every shingle at least.
+    """
+    size = 64 * SKETCH_WORDS
+    while size < len(shingles):
+        size *= 2
+    places = mix(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(size)
+    bits = np.bincount(places.astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -172,12 +178,28 @@ def _sizes_fit(similarity: Fraction, a: str, b: str) -> Column:
     return (common <= F.least(f"{a}.n_shingles", f"{b}.n_shingles")) & (folded <= total - 2 * common)
 
 
+def _different_bits(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ; the longer one is folded if it has twice the length.
+
+    Sketches of sizes further apart count as equal, so that the sets decide.
+    """
+    def count(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))),
+                           F.lit(0), lambda total, bits: total + bits)
+
+    def halved(x: Column, words: Column) -> Column:
+        return F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), lambda v, w: v.bitwiseXOR(w))
+
+    return (F.when(F.size(a) == F.size(b), count(a, b))
+            .when(F.size(a) == 2 * F.size(b), count(halved(a, F.size(b)), b))
+            .when(F.size(b) == 2 * F.size(a), count(a, halved(b, F.size(a))))
+            .otherwise(0))
+
+
 def _sketches_fit(similarity: Fraction, a: str, b: str) -> Column:
     """Whether the whole sketches leave room for the wanted similarity."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    bits = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda total, count: total + count)
-    return bits <= total - 2 * _common(similarity, total)
+    return _different_bits(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= total - 2 * _common(similarity, total)
 
 
 def _promising(pairs: DataFrame, sketched: DataFrame, similarity: Fraction) -> DataFrame:
@@ -195,8 +217,9 @@ def _promising(pairs: DataFrame, sketched: DataFrame, similarity: Fraction) -> D
 
 def _folded(sketch: str) -> list[Column]:
     """The sketch's words folded together; still parities, of fewer and larger bits."""
-    return [reduce(Column.bitwiseXOR, [F.col(sketch)[i] for i in range(k, SKETCH_WORDS, FOLDED_WORDS)])
-            .alias(f"fold{k}") for k in range(FOLDED_WORDS)]
+    return [F.aggregate(F.filter(sketch, lambda _, at: at % FOLDED_WORDS == k),
+                        F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"fold{k}")
+            for k in range(FOLDED_WORDS)]
 
 
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -204,7 +227,8 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, si
     steps = Steps(docs.sparkSession)
     pairs = steps.write(pairs, "candidate-pairs")
     asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_key")
-    readers = classes.join(asked, "set_key").select(F.col("holder").alias("doc_id"))
+    # Written first: Spark then knows how few they are, and need not shuffle the texts to find them.
+    readers = steps.write(classes.join(asked, "set_key").select(F.col("holder").alias("doc_id")), "set-holders")
     sets = steps.write(_shingle_sets(docs.join(readers, "doc_id", "left_semi"), width)
                        .dropDuplicates(["set_key"]), "shingle-sets")
     common = F.size(F.array_intersect("left", "right"))
@@ -319,5 +343,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     Rows without an id stay.
     """
     found = jaccard_components(docs, width, similarity, grouped=False)
-    dropped = found.where("component_id != doc_id").select("doc_id").distinct()
+    dropped = Steps(docs.sparkSession).write(
+        found.where("component_id != doc_id").select("doc_id").distinct(), "dropped-near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

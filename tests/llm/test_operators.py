@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -115,6 +116,26 @@ def test_unlinked_sets_of_a_signature_first_meet_a_few_of_them(spark):
     assert len(pairs) <= 2 * 300 * jaccard_join.DRAWN_PIVOTS
 
 
+def test_near_duplicates_leave_one_of_each_component(docs):
+    found = jaccard_join.jaccard_components(docs, 5, Fraction(4, 5), grouped=False).collect()
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r["doc_id"] for r in kept.select("doc_id").collect()) == Counter(
+        r["doc_id"] for r in found if r["doc_id"] is None or r["doc_id"] == r["component_id"])
+
+
+def test_sketches_tell_large_sets_apart(spark):
+    shingles = np.random.default_rng(5).integers(0, 2**63, 40_000).astype(np.uint64)
+    # 1 and 2 are similar, with sketches of different lengths; 3 and 4 share nothing.
+    sets = {1: shingles[:8_100], 2: shingles[:8_300], 3: shingles[10_000:20_000], 4: shingles[20_000:30_000]}
+    assert len({len(jaccard_join._sketch(s)) for s in (sets[1], sets[2])}) == 2
+    sketched = spark.createDataFrame([(k, len(s), jaccard_join._sketch(s).tolist()) for k, s in sets.items()],
+                                     "set_key long, n_shingles long, sketch array<long>")
+    sketched = sketched.select("*", *jaccard_join._folded("sketch"))
+    pairs = spark.createDataFrame(list(combinations(sets, 2)), "a long, b long")
+    assert [tuple(r) for r in jaccard_join._promising(pairs, sketched, Fraction(4, 5)).collect()] == [(1, 2)]
+
+
 def test_mixing_meets_targets(docs):
     rows = mixing.mix_sizes(docs).collect()
     assert len(rows) == docs.count() and sorted(map(str, rows)) == sorted(map(str, mixing.mix_sizes(docs).collect()))
