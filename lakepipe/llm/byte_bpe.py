@@ -4,7 +4,8 @@ Every prefix of a piece has exactly one correct encoding, and so one correct
 last token.  Storing that token for each prefix gives the encoding of the whole
 piece by walking back from its end.  Only the prefixes that this walk asks for are
 looked at.  Appending bytes only adds entries, and after an edit the table is
-recomputed just until it falls in step with the old one.
+recomputed just until it falls in step with the old one.  Many words begin alike, so
+the last tokens of short prefixes are remembered from piece to piece.
 
 Two tokens may stand side by side if the merges that built them would not have
 joined across their border first.  An encoding is correct if all its
@@ -34,6 +35,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 REMEMBERED_BYTES = 48 << 20
 REMEMBERED_PAIRS = 300_000
 
+# Prefixes of up to this many bytes are looked at once for all pieces that begin with them.
+SHARED_PREFIX_BYTES = 32
+REMEMBERED_PREFIXES = 200_000
+
 # Rows whose ids and decoded bytes are held together.
 ROWS_AT_A_TIME = 500
 
@@ -61,6 +66,34 @@ class _Neighbours(dict):
         return known
 
 
+class _LastTokens(dict):
+    """The last token of short prefixes, found out when first asked."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._token_of, self._may_adjoin = vocabulary.reachable.get, vocabulary.may_adjoin
+        self._longest, self._token_bytes = vocabulary.longest, vocabulary.token_bytes
+
+    def __missing__(self, prefix: bytes) -> int:
+        token_of = self._token_of
+        for start in range(max(0, len(prefix) - self._longest), len(prefix)):
+            token = token_of(prefix[start:])
+            if token is not None and (not start or self._may_adjoin[self[prefix[:start]], token]):
+                if len(self) >= REMEMBERED_PREFIXES:
+                    self.clear()
+                self[prefix] = token
+                return token
+        raise ValueError("the vocabulary lacks a single byte of the text")
+
+    def ids(self, piece: bytes) -> list[int]:
+        """The encoding of a whole short piece."""
+        out = []
+        while piece:
+            out.append(self[piece])
+            piece = piece[:-len(self._token_bytes[out[-1]])]
+        return out[::-1]
+
+
 class Vocabulary:
     """Ranks with the last merge of every token that merging can reach."""
 
@@ -72,6 +105,7 @@ class Vocabulary:
         self.may_adjoin = _Neighbours(self._stay_apart)
         # In rank order, each token's halves are already known when its turn comes.
         self.reachable = {token: rank for token, rank in ranks.items() if len(token) == 1}
+        self.shared_bytes = 0  # a prefix may get another last token until all tokens are known
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
                 parts = PrefixTable(self, token).ids()
@@ -79,6 +113,14 @@ class Vocabulary:
                     self._halves[rank] = (parts[0], parts[1])
                     self.reachable[token] = rank
         self.may_adjoin.clear()
+        self.last_tokens, self.shared_bytes = _LastTokens(self), SHARED_PREFIX_BYTES
+
+    def encode(self, piece: bytes) -> list[int]:
+        """The ids of a piece that is encoded once and not changed later."""
+        whole = self.ranks.get(piece)
+        if whole is not None:
+            return [whole]
+        return self.last_tokens.ids(piece) if len(piece) <= self.shared_bytes else PrefixTable(self, piece).ids()
 
     def _stay_apart(self, left: int, right: int) -> bool:
         # Undo the two tokens' merges, latest first, watching the pair at the border.  A merge
@@ -111,9 +153,12 @@ class PrefixTable:
 
     def _last_token(self, length: int) -> int:
         """The last token of a prefix: the one that may follow the last token before it."""
-        last = self._last
+        last, shared_bytes = self._last, self._vocabulary.shared_bytes
         if last[length] >= 0:
             return last[length]
+        if length <= shared_bytes:
+            last[length] = self._vocabulary.last_tokens[self.data[:length]]
+            return last[length]
         token_of, may_adjoin = self._vocabulary.reachable.get, self._vocabulary.may_adjoin
         data, longest = self.data, self._vocabulary.longest
         open_prefixes = [(length, max(0, length - longest))]
@@ -123,6 +168,8 @@ class PrefixTable:
                 token = token_of(data[start:end])
                 if token is None:
                     continue
+                if 0 < start <= shared_bytes and last[start] < 0:
+                    last[start] = self._vocabulary.last_tokens[data[:start]]
                 if start and last[start] < 0:
                     open_prefixes += (end, start), (start, max(0, start - longest))
                     break
@@ -170,9 +217,7 @@ class _PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode("utf-8")
-        whole = self._vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else PrefixTable(self._vocabulary, data).ids()
-        packed = array("I", ids).tobytes()
+        packed = array("I", self._vocabulary.encode(data)).tobytes()
         size = len(data) + len(packed) + _ENTRY_BYTES
         if self._held + size > REMEMBERED_BYTES:
             self.clear()

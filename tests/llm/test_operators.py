@@ -269,6 +269,22 @@ def test_empty_tables(docs):
         assert frame.count() == 0
 
 
+def test_byte_bpe_looks_at_a_shared_beginning_once():
+    vocabulary, asked = byte_bpe.Vocabulary(byte_bpe.read_ranks(RANKS)), []
+
+    class Asked(dict):
+        def get(self, token):
+            asked.append(token)
+            return super().get(token)
+
+    vocabulary.reachable = Asked(vocabulary.reachable)
+    vocabulary.last_tokens = byte_bpe._LastTokens(vocabulary)
+    words = [b" unbelievableness" + end for end in (b"qx", b"qz", b"qxqz")]
+    first, *others = [(vocabulary.encode(word), len(asked)) for word in words]
+    assert others[-1][1] - first[1] < 2 * first[1]
+    assert [first[0], *(ids for ids, _ in others)] == [byte_bpe.PrefixTable(vocabulary, word).ids() for word in words]
+
+
 def test_byte_bpe_takes_a_word_of_megabytes():
     encoder = byte_bpe.Encoder(byte_bpe.read_ranks(RANKS))
     word = "abra" * 600_000
