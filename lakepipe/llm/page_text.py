@@ -1,14 +1,14 @@
-"""Main text of web pages: marked articles, and differencing where none is marked.
+"""Main text of web pages by differencing, checked against the marks of the article.
 
 A page is read into lines (one per block element) without menus, headers, footers,
 sidebars, notices, adverts, forms, scripts and comments, as far as tags, roles
-and class names tell.  If the page marks its article, the lines inside it are
-the main text.
+and class names tell.
 
-A page without such a mark is compared with its nearest neighbour: pages of a host
-are put in order of their URL path, and the lines that a longest common subsequence
-finds in both pages are the site's frame and go.  Inside a marked article no
-line is removed for being shared, because articles quote and repeat each other.
+Every page is compared with its nearest neighbour: pages of a host are put in order of
+their URL path, and the lines that a longest common subsequence finds in both pages are
+taken for the site's frame.  If the page marks its article, the marks check that: lines
+outside go, and of the shared lines inside only those made of links do, as menus are.
+Shared prose stays there, because articles quote and repeat each other.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import lakepipe
-from lakepipe.session import ship_package, work_dir
+from lakepipe.llm.steps import Steps
+from lakepipe.session import ship_package
 
-ARTICLE_MARK = r"""(?i)<(article|main)[\s>/]|role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody"""
+# What becomes of a line: it goes, it stays, or it goes if the neighbour has it too.
+OUTSIDE, STAYS, COMPARED = range(3)
 
 # Elements whose text is never read, and void elements, which hold none.
 SILENT = {"script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button",
@@ -49,13 +51,17 @@ FRAME_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "alert", "
 
 
 class PageLines(HTMLParser):
-    """Collects ``(line, marked)``; marked inside an article or a main part."""
+    """Collects ``(line, marked, linked)``.
+
+    Marked inside an article or a main part; linked if all its words are in links and it is no heading.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
         self._open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, marked, silent
         self._text: list[str] = []
+        self._in_link = self._own_words = False
         self.feed(html)
         self.close()
         self._end_line()
@@ -63,8 +69,9 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         line = " ".join("".join(self._text).split())
         if line:
-            self.lines.append((line, self._open[-1][1]))
+            self.lines.append((line, self._open[-1][1], not (self._in_link or self._own_words)))
         self._text.clear()
+        self._in_link = self._own_words = False
 
     def _is_frame(self, tag: str, attrs: dict[str, str | None], marked: bool) -> bool:
         if tag in SILENT or (tag == "header" and not marked) or "hidden" in attrs:
@@ -82,6 +89,9 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_line()
+            self._own_words = re.fullmatch("h[1-6]", tag) is not None
+        elif tag == "a":
+            self._in_link = True
         if tag in VOID:
             return
         above, marked, silent = self._open[-1]
@@ -102,6 +112,8 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_line()
+        elif tag == "a":
+            self._in_link = False
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
                 del self._open[depth:]
@@ -110,12 +122,20 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._text.append(data)
+            self._own_words = self._own_words or not self._in_link and any(map(str.isalnum, data))
+
+
+def judged_lines(html: str | None) -> list[tuple[str, int]]:
+    """All visible lines of a page, each with what its marks say: OUTSIDE, STAYS or COMPARED."""
+    lines = PageLines(html or "").lines
+    if not any(marked for _, marked, _ in lines):
+        return [(line, COMPARED) for line, _, _ in lines]
+    return [(line, OUTSIDE if not marked else COMPARED if linked else STAYS) for line, marked, linked in lines]
 
 
 def main_lines(html: str | None) -> list[str]:
     """Lines of all articles and main parts of a page; of the whole page if none is marked."""
-    lines = PageLines(html or "").lines
-    return [line for line, marked in lines if marked] or [line for line, _ in lines]
+    return [line for line, fate in judged_lines(html) if fate != OUTSIDE]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -144,77 +164,82 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _read_lines(pages: DataFrame, column: str, joined: bool) -> DataFrame:
-    """The other columns of ``pages`` with the main lines of ``html``, joined or as an array."""
+def _read_lines(pages: DataFrame) -> DataFrame:
+    """The other columns of ``pages`` with the ``lines`` of ``html`` and their ``fates``."""
     others = [name for name in pages.columns if name != "html"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [main_lines(html.as_py()) for html in batch.column("html")]
-            value = (pa.array([" ".join(x) for x in lines], pa.string()) if joined
-                     else pa.array(lines, pa.list_(pa.string())))
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in others] + [value],
-                                             [*others, column])
+            judged = [judged_lines(html.as_py()) for html in batch.column("html")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(n) for n in others]
+                + [pa.array([[line for line, _ in page] for page in judged], pa.list_(pa.string())),
+                   pa.array([[fate for _, fate in page] for page in judged], pa.list_(pa.int32()))],
+                [*others, "lines", "fates"])
 
     schema = ", ".join(f"`{n}` {pages.schema[n].dataType.simpleString()}" for n in others)
-    return pages.mapInArrow(read, f"{schema}, {column} {'string' if joined else 'array<string>'}")
+    return pages.mapInArrow(read, f"{schema}, lines array<string>, fates array<int>")
 
 
-def _nearest_pages(pages: DataFrame) -> DataFrame:
-    """``row_key, near_key``: for each page the one before it in URL order, else the one after.
+def _nearest_pages(outlines: DataFrame, steps: Steps) -> DataFrame:
+    """``host, digest, first_key, near_key``: each page with the one before it in URL order, else the one after.
 
-    Pages of a host with the same lines count as one page, which shares its neighbour with
-    them: a copy cannot tell frame from text.  Pages without lines are no neighbours.  The order is a distributed sort, so a host of any size is spread over tasks.
+    Pages of a host with the same lines count as one page, since a copy cannot tell frame from
+    text.  The order is a distributed sort, so a host of any size is spread over tasks.
     """
-    spark = pages.sparkSession
-    located = (pages.select("row_key", F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1).alias("host"),
-                            F.regexp_extract("url", "^[^/]*//[^/?#]*([^?#]*)", 1).alias("path"),
-                            F.md5(F.array_join("lines", "\n")).alias("digest")).where("host != ''"))
-    single = located.groupBy("host", "digest").agg(F.min("path").alias("path"), F.min("row_key").alias("first_key"))
+    single = outlines.groupBy("host", "digest").agg(F.min("path").alias("path"), F.min("row_key").alias("first_key"))
     ordered = single.sort("host", "path", "first_key").select("first_key", "host", "digest")
-    placed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda x: (*x[0], x[1])),
-                                   "first_key long, host string, digest string, place long")
-    path = work_dir(spark, "url-order")
-    placed.write.parquet(path)
-    placed = spark.read.parquet(path)
+    placed = steps.write(outlines.sparkSession.createDataFrame(
+        ordered.rdd.zipWithIndex().map(lambda x: (*x[0], x[1])),
+        "first_key long, host string, digest string, place long"), "url-order")
     near = placed.select("host", F.col("first_key").alias("near_key"), "place")
     before = near.withColumn("place", F.col("place") + 1).withColumnRenamed("near_key", "before")
     after = near.withColumn("place", F.col("place") - 1).withColumnRenamed("near_key", "after")
-    found = (placed.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left")
-             .select("host", "digest", F.coalesce("before", "after").alias("near_key")))
-    return located.join(found, ["host", "digest"]).select("row_key", "near_key")
-
-
-def _without_shared_lines(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` of pages without a marked article."""
-    spark = pages.sparkSession
-    path = work_dir(spark, "page-lines")
-    _read_lines(pages.withColumn("row_key", F.monotonically_increasing_id()), "lines",
-                joined=False).write.parquet(path)
-    lined = spark.read.parquet(path)
-    other = lined.select(F.col("row_key").alias("near_key"), F.col("lines").alias("near_lines"))
-
-    @F.pandas_udf("string")
-    def unshared(own: pd.Series, near: pd.Series) -> pd.Series:
+    return (placed.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left")
+            .select("host", "digest", "first_key", F.coalesce("before", "after").alias("near_key")))
+
+
+def _lines_left(lined: DataFrame, steps: Steps) -> DataFrame:
+    """``row_key, left``: for pages that lose lines to differencing, whether each line stays.
+
+    Lines are compared by their hashes, so no text is moved.
+    """
+    outlines = steps.write(lined.where("size(lines) > 0").select(
+        "row_key", "fates", F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1).alias("host"),
+        F.regexp_extract("url", "^[^/]*//[^/?#]*([^?#]*)", 1).alias("path"),
+        F.md5(F.array_join("lines", "\n")).alias("digest"),
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")).where("host != ''"), "page-outlines")
+
+    @F.pandas_udf("array<boolean>")
+    def shared(own: pd.Series, near: pd.Series) -> pd.Series:
         out = []
         for lines, others in zip(own, near):
-            frame = shared_lines(list(lines), list(others)) if others is not None else ()
-            out.append(" ".join(line for at, line in enumerate(lines) if at not in frame))
+            frame = shared_lines(lines.tolist(), others.tolist())
+            out.append([at in frame for at in range(len(lines))])
         return pd.Series(out, dtype=object)
 
-    return (lined.join(_nearest_pages(lined.where("size(lines) > 0")), "row_key", "left").join(other, "near_key", "left")
-            .select("page_id", "url", unshared("lines", "near_lines").alias("text")))
+    hashes = outlines.select("row_key", "hashes")
+    compared = (_nearest_pages(outlines, steps).join(hashes.toDF("first_key", "own"), "first_key")
+                .join(hashes.toDF("near_key", "near"), "near_key")
+                .select("host", "digest", shared("own", "near").alias("shared")))
+    lost = F.zip_with("fates", "shared", lambda fate, both: (fate == COMPARED) & both)
+    left = F.zip_with("fates", "lost", lambda fate, gone: (fate != OUTSIDE) & ~gone)
+    return (outlines.join(compared, ["host", "digest"]).select("row_key", "fates", lost.alias("lost"))
+            .where(F.array_contains("lost", True)).select("row_key", left.alias("left")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     A NULL or empty page has the text ``""``.  Pages without a usable URL, or alone on
-    their host, have no neighbour and keep all their lines.
+    their host, have no neighbour and lose no line to differencing.
     """
     ship_package(pages.sparkSession, lakepipe)
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    marked = F.col("html").rlike(ARTICLE_MARK)
-    texts = _read_lines(pages.where(marked), "text", joined=True).unionByName(
-        _without_shared_lines(pages.where(~marked)))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    steps = Steps(pages.sparkSession)
+    lined = steps.write(_read_lines(pages.select(
+        "page_id", "url", "html", F.monotonically_increasing_id().alias("row_key"))), "page-lines")
+    # Written first: Spark then knows how few they are, and need not shuffle the texts.
+    left = steps.write(_lines_left(lined, steps), "lines-left")
+    stays = F.filter("lines", lambda _, at: F.coalesce(F.get("left", at), F.get("fates", at) != OUTSIDE))
+    return (lined.join(left, "row_key", "left").select("page_id", "url", F.array_join(stays, " ").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

@@ -249,6 +249,17 @@ def test_marked_pages_keep_their_sections_and_main_part():
     assert page_text.main_lines("<p>Top<main><p>Body<article><p>Teaser</article></main>") == ["Body", "Teaser"]
 
 
+def test_marked_pages_lose_the_menus_that_neighbours_share(spark):
+    page = ("<main><div><a href='/'>Home</a> | <a href='/n'>News</a></div><h1><a href='#'>Title</a></h1>"
+            "<p>Quoted by both, see <a href='/q'>here</a></p><p>{0} text</p><p><a href='/{0}'>{0} source</a></p></main>")
+    pages = spark.createDataFrame([(1, "http://h/a", page.format("red")), (2, "http://h/b", page.format("blue")),
+                                   (3, "http://k/a", page.format("red")), (4, "http://h/c", "<p>Quoted by both, see here<p>Own")],
+                                  "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    text = "Title Quoted by both, see here {0} text {0} source"
+    assert got == {1: text.format("red"), 2: text.format("blue"), 3: "Home | News " + text.format("red"), 4: "Own"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
